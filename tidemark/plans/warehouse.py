@@ -102,6 +102,10 @@ class Warehouse:
     def holdings(self) -> DataFrame:
         return type_holdings(self.raw.holdings)
 
+    @property
+    def load_holdings(self) -> DataFrame:
+        return self.holdings
+
     @cached_property
     def dim_coin(self) -> DataFrame:
         return gold.dim_coin(self.clean_snapshots, self.daily_prices)

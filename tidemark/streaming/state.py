@@ -1,0 +1,59 @@
+"""Versioned state tables for foreachBatch jobs.
+
+Each micro-batch writes a new version of a state table (``v-<batch id>``) computed from the
+newest version written by an earlier batch. A batch that is replayed after a failure or a
+restart therefore rebuilds exactly the version it wrote before, so the sink is exactly-once even
+though Spark delivers the batch at least once. Upserts are order-based (the greatest record per
+key wins), which also makes replays and arrival order irrelevant to the result.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tidemark.sources.fs import committed, exists, list_dirs
+
+_PREFIX = "v-"
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+
+    def versions(self) -> list[int]:
+        names = [n for n in list_dirs(self.spark, self.root) if n.startswith(_PREFIX)]
+        versions = []
+        for name in names:
+            if committed(self.spark, os.path.join(self.root, name)):
+                versions.append(int(name[len(_PREFIX):]))
+        return sorted(versions)
+
+    def latest(self, before: int | None = None) -> DataFrame:
+        """Newest committed version (older than ``before`` when given); empty if none."""
+        versions = [v for v in self.versions() if before is None or v < before]
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        path = os.path.join(self.root, f"{_PREFIX}{versions[-1]:020d}")
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def commit(self, df: DataFrame, version: int) -> None:
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
+            os.path.join(self.root, f"{_PREFIX}{version:020d}")
+        )
+
+    def has_versions(self) -> bool:
+        return exists(self.spark, self.root) and bool(self.versions())
+
+
+def stream_table(spark: SparkSession, base_dir: str, name: str, schema: StructType) -> DataFrame:
+    """A file stream over a raw table: its folder of parts, or its single file in ``base_dir``."""
+    path = os.path.join(base_dir, f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
+    if path in [os.path.join(base_dir, d) for d in list_dirs(spark, base_dir)]:
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
