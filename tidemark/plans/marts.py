@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.numeric import LOCAL, pct_change, position_value, to_local
+from tidemark.functions.numeric import LOCAL, fx_rate, money, pct_change, position_value, to_local
 from tidemark.operators.aggregates import best_by, mean_double, truncated_median6, worst_by
 from tidemark.operators.series import rolling_stddev, trailing_return
 
@@ -174,7 +174,9 @@ def lot_days(lots: DataFrame, facts: DataFrame) -> DataFrame:
 
     Lots are expanded over the priced date range first and joined on (coin_id, price_date). A coin
     held by many lots is then spread over all its days instead of one join key, so a hot coin
-    does not land in one task. Lots without priced days vanish.
+    does not land in one task. Lots without priced days vanish. Everything that does not depend
+    on the reporting currency (USD value, P&L, 6-place roundings) is computed here, once per lot
+    and day, before the currency fan-out.
     """
     bounds = facts.agg(F.min("price_date").alias("lo"), F.max("price_date").alias("hi"))
     lo = bounds.select("lo").scalar()
@@ -188,8 +190,8 @@ def lot_days(lots: DataFrame, facts: DataFrame) -> DataFrame:
         facts.select("coin_id", "price_date", "coin_key", "date_key", "price_usd", "daily_return_pct"),
         ["coin_id", "price_date"],
     )
-    value = position_value(F.col("quantity"), F.col("price_usd"))
-    return priced.select(
+    valued = priced.withColumn("position_value_usd", position_value(F.col("quantity"), F.col("price_usd")))
+    return valued.select(
         "holding_id",
         "coin_key",
         "date_key",
@@ -198,12 +200,22 @@ def lot_days(lots: DataFrame, facts: DataFrame) -> DataFrame:
         "quantity",
         "acquired_date",
         "price_usd",
-        value.alias("position_value_usd"),
+        "position_value_usd",
         "cost_basis_usd",
         "daily_return_pct",
+        exact_pnl(F.col("position_value_usd"), F.col("cost_basis_usd")).alias("unrealized_pnl_usd"),
+        pct_change(F.col("position_value_usd"), F.col("cost_basis_usd")).alias("unrealized_pnl_pct"),
+        money(F.col("price_usd")).alias("_price_m"),
+        money(F.col("position_value_usd")).alias("_value_m"),
+        money(F.col("cost_basis_usd")).alias("_cost_m"),
     )
 
 
+def exact_pnl(value: Column, cost: Column) -> Column:
+    """value (scale 14) - cost (scale 18), rounded to scale 14 without losing integer digits."""
+    return (value.cast("decimal(37,14)") - cost.cast("decimal(37,18)")).cast(LOCAL)
+
+
 POSITION_COLUMNS = [
     "holding_id",
     "coin_key",
@@ -231,14 +243,16 @@ POSITION_COLUMNS = [
 ]
 
 
-def _day_rates(fx_facts: DataFrame) -> DataFrame:
+def _day_rates(fx_facts: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Rates per priced day and reporting currency with names and the 8-place rounded rate."""
     return fx_facts.select(
         F.col("rate_date").alias("price_date"),
         "currency_key",
         F.col("quote_currency").alias("currency_code"),
         "rate_to_usd",
         F.col("is_filled").alias("is_filled_rate"),
-    )
+        fx_rate(F.col("rate_to_usd")).alias("_rate_r"),
+    ).join(currencies.select("currency_code", "currency_name"), "currency_code", "left")
 
 
 def position_values(
@@ -247,23 +261,21 @@ def position_values(
     """Every lot on every priced day since acquisition in every reporting currency of that day.
 
     Cost is converted at the valuation day's rate, so the P&L percent is the same in every
-    currency. Lookups of coin and currency labels keep every row.
+    currency. Coin labels are looked up before the fan-out and currency labels on the rates
+    side; both lookups keep every row. After the fan-out only the three local products remain.
     """
-    joined = (
-        valued.join(_day_rates(fx_facts), "price_date")
-        .join(coins.select("coin_id", "symbol", F.col("name").alias("coin_name")), "coin_id", "left")
-        .join(currencies.select("currency_code", "currency_name"), "currency_code", "left")
+    labelled = valued.join(
+        coins.select("coin_id", "symbol", F.col("name").alias("coin_name")), "coin_id", "left"
     )
-    rate = F.col("rate_to_usd")
+    joined = labelled.join(_day_rates(fx_facts, currencies), "price_date")
+    rate = F.col("_rate_r")
     return joined.select(
-        *[c for c in POSITION_COLUMNS[:18]],
-        to_local(F.col("price_usd"), rate).alias("price_local"),
-        to_local(F.col("position_value_usd"), rate).alias("position_value_local"),
-        to_local(F.col("cost_basis_usd"), rate).alias("cost_basis_local"),
-        (F.col("position_value_usd").cast("decimal(37,14)") - F.col("cost_basis_usd").cast("decimal(37,18)"))
-        .cast(LOCAL)
-        .alias("unrealized_pnl_usd"),
-        pct_change(F.col("position_value_usd"), F.col("cost_basis_usd")).alias("unrealized_pnl_pct"),
+        *POSITION_COLUMNS[:18],
+        (F.col("_price_m") * rate).cast(LOCAL).alias("price_local"),
+        (F.col("_value_m") * rate).cast(LOCAL).alias("position_value_local"),
+        (F.col("_cost_m") * rate).cast(LOCAL).alias("cost_basis_local"),
+        "unrealized_pnl_usd",
+        "unrealized_pnl_pct",
     )
 
 
@@ -278,18 +290,12 @@ def portfolio_summary(valued: DataFrame, fx_facts: DataFrame, currencies: DataFr
     per_day = valued.groupBy("price_date", "date_key").agg(
         F.countDistinct("holding_id").alias("holdings_count"),
         F.sum("position_value_usd").alias("total_value_usd"),
-        F.sum(F.col("position_value_usd").cast("decimal(24,6)")).alias("_value_m"),
+        F.sum("_value_m").alias("_value_m"),
         F.sum("cost_basis_usd").alias("total_cost_basis_usd"),
-        F.sum(F.col("cost_basis_usd").cast("decimal(24,6)")).alias("_cost_m"),
-        F.sum(
-            (F.col("position_value_usd").cast("decimal(37,14)") - F.col("cost_basis_usd").cast("decimal(37,18)")).cast(
-                LOCAL
-            )
-        ).alias("total_unrealized_pnl_usd"),
-    )
-    joined = per_day.join(_day_rates(fx_facts), "price_date").join(
-        currencies.select("currency_code", "currency_name"), "currency_code", "left"
+        F.sum("_cost_m").alias("_cost_m"),
+        F.sum("unrealized_pnl_usd").alias("total_unrealized_pnl_usd"),
     )
+    joined = per_day.join(_day_rates(fx_facts, currencies), "price_date")
     rate = F.col("rate_to_usd")
     value_local = to_local(F.col("_value_m"), rate)
     cost_local = to_local(F.col("_cost_m"), rate)

@@ -38,20 +38,46 @@ LAYERS = {
 BUILT_TABLES = [name for names in LAYERS.values() for name in names]
 
 
-class Warehouse:
-    """All models over one set of raw tables and run parameters."""
+# Shared intermediates written once per warehouse when staging is on: every raw table is then
+# scanned once, and the global maxima that later plans read as scalar subqueries scan these
+# small tables instead of re-deriving them from the raw feeds.
+STAGED = ("daily_prices", "clean_snapshots", "clean_fx_rates", "fact_fx_daily")
+
 
-    def __init__(self, raw: RawTables, params: RunParams = DEFAULT, overrides: dict[str, DataFrame] | None = None):
+class Warehouse:
+    """All models over one set of raw tables and run parameters.
+
+    With ``stage_root`` set, the ``STAGED`` models are written below it on first use and read
+    back, cutting lineage at the silver layer.
+    """
+
+    def __init__(
+        self,
+        raw: RawTables,
+        params: RunParams = DEFAULT,
+        overrides: dict[str, DataFrame] | None = None,
+        stage_root: str | None = None,
+    ):
         self.raw = raw
         self.params = params
+        self.stage_root = stage_root
         for name, df in (overrides or {}).items():
             self.__dict__[name] = df
 
+    def _staged(self, name: str, df: DataFrame) -> DataFrame:
+        if self.stage_root is None:
+            return df
+        path = f"{self.stage_root}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
     @classmethod
-    def from_dir(cls, spark: SparkSession, base_dir: str, params: RunParams = DEFAULT, **changes) -> "Warehouse":
+    def from_dir(
+        cls, spark: SparkSession, base_dir: str, params: RunParams = DEFAULT, stage_root: str | None = None, **changes
+    ) -> "Warehouse":
         if changes:
             params = dataclasses.replace(params, **changes)
-        return cls(RawTables.read(spark, base_dir), params)
+        return cls(RawTables.read(spark, base_dir), params, stage_root=stage_root)
 
     def with_params(self, **changes) -> "Warehouse":
         return Warehouse(self.raw, dataclasses.replace(self.params, **changes))
@@ -79,15 +105,15 @@ class Warehouse:
     # silver
     @cached_property
     def daily_prices(self) -> DataFrame:
-        return silver.daily_prices(self.trusted_price_history, self.params.as_of)
+        return self._staged("daily_prices", silver.daily_prices(self.trusted_price_history, self.params.as_of))
 
     @cached_property
     def clean_snapshots(self) -> DataFrame:
-        return silver.clean_snapshots(self.trusted_snapshots)
+        return self._staged("clean_snapshots", silver.clean_snapshots(self.trusted_snapshots))
 
     @cached_property
     def clean_fx_rates(self) -> DataFrame:
-        return silver.clean_fx_rates(self.trusted_fx_rates)
+        return self._staged("clean_fx_rates", silver.clean_fx_rates(self.trusted_fx_rates))
 
     @cached_property
     def filled_fx_rates(self) -> DataFrame:
@@ -128,7 +154,7 @@ class Warehouse:
 
     @cached_property
     def fact_fx_daily(self) -> DataFrame:
-        return gold.fact_fx_daily(self.filled_fx_rates)
+        return self._staged("fact_fx_daily", gold.fact_fx_daily(self.filled_fx_rates))
 
     @cached_property
     def coin_performance(self) -> DataFrame:
