@@ -47,7 +47,7 @@ def normalize(value):
     if isinstance(value, decimal.Decimal):
         return value.normalize()
     if isinstance(value, float):
-        return round(value, 9)
+        return float(f"{value:.10g}")
     if isinstance(value, list):
         return tuple(normalize(v) for v in value)
     return value
