@@ -146,3 +146,25 @@ def test_drawdown(spark):
 
     rows = coin_drawdown(wh(b.raw(spark, ledger, chart)).fact_price_daily).orderBy("price_date").collect()
     assert [r.drawdown_pct for r in rows] == [0.0, 0.0, -25.0, 0.0]
+
+
+def test_approximate_quantiles_are_observed_values_within_rank_error(spark, small_dir):
+    from tidemark.plans.analytics import approx_daily_return_quantiles
+
+    facts = Warehouse.from_dir(spark, small_dir).fact_price_daily
+    approx = {r.price_date: r for r in approx_daily_return_quantiles(facts).collect()}
+    per_day = {}
+    for r in facts.filter(F.col("daily_return_pct").isNotNull()).collect():
+        per_day.setdefault(r.price_date, []).append(r.daily_return_pct)
+    assert set(approx) == set(per_day)
+    for day, values in per_day.items():
+        values.sort()
+        n = len(values)
+        row = approx[day]
+        assert row.n_returns == n
+        for q, got in zip((0.05, 0.25, 0.5, 0.75, 0.95), (row.p05, row.p25, row.p50, row.p75, row.p95)):
+            assert got in values
+            lo = sum(v < got for v in values)
+            hi = sum(v <= got for v in values)
+            target = q * n
+            assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
