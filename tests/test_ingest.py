@@ -149,3 +149,9 @@ def test_refresh_windows(spark, small_dir):
     one_coin = chart.filter(F.lower(F.btrim("coin_id", F.lit(" \t"))) == "aurelix")
     per_key = {r.key: r.days for r in ingest.plan_refresh_windows(one_coin, fx, snaps, as_of, per_key=True).collect()}
     assert per_key["aurelix"] == 2 and 365 in per_key.values()
+
+
+def test_coerce_decimals_through_text(spark):
+    df = spark.createDataFrame([("78727",), ("2498.2",), ("x",)], "v string")
+    got = [r.v for r in payloads.coerce_decimals(df, ["v"]).collect()]
+    assert got == [Decimal("78727"), Decimal("2498.2"), None]

@@ -178,9 +178,8 @@ def lot_days(lots: DataFrame, facts: DataFrame) -> DataFrame:
     on the reporting currency (USD value, P&L, 6-place roundings) is computed here, once per lot
     and day, before the currency fan-out.
     """
-    bounds = facts.agg(F.min("price_date").alias("lo"), F.max("price_date").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+    bounds = facts.agg(F.struct(F.min("price_date").alias("lo"), F.max("price_date").alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     start = F.greatest(F.col("acquired_date"), lo)
     days = F.when(start <= hi, F.sequence(start, hi))
     expanded = lots.select(

@@ -38,13 +38,18 @@ def typed_price_history(trusted: DataFrame) -> DataFrame:
     ).filter(F.col("price_usd").isNotNull() & (F.col("price_usd") > 0))
 
 
+def closed_days(df: DataFrame, as_of: dt.date, col: str = "price_date") -> DataFrame:
+    """Rows dated before ``as_of``: the day of ``as_of`` is still moving and is left out."""
+    return df.filter(F.col(col) < F.lit(as_of))
+
+
 def daily_prices(trusted_history: DataFrame, as_of: dt.date) -> DataFrame:
     """One price per coin and closed UTC day; the latest valid restatement wins.
 
     Invalid prices are dropped before picking, so a newer NULL or zero never hides an older valid
     price. The pick is the greatest (ingested_at, price_ts_ms, load_id, price_usd).
     """
-    typed = typed_price_history(trusted_history).filter(F.col("price_date") < F.lit(as_of))
+    typed = closed_days(typed_price_history(trusted_history), as_of)
     return latest_per_key(
         typed,
         keys=["coin_id", "price_date"],
@@ -192,9 +197,8 @@ def currency_spine(fx: DataFrame, prices: DataFrame) -> DataFrame:
     days by an equi-join, so its size is days x pairs, neither of which grows with data volume.
     """
     cal = price_calendar(prices)
-    bounds = cal.agg(F.min("rate_date").alias("lo"), F.max("rate_date").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+    bounds = cal.agg(F.struct(F.min("rate_date").alias("lo"), F.max("rate_date").alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     pairs = fx.select("base_currency", "quote_currency").distinct()
     spine = pairs.select(
         "base_currency", "quote_currency", F.explode(F.sequence(lo, hi)).alias("rate_date")

@@ -1,22 +1,54 @@
-"""Versioned state tables for foreachBatch jobs.
+"""State of foreachBatch jobs: batch logs and small versioned tables.
 
-Each micro-batch writes a new version of a state table (``v-<batch id>``) computed from the
-newest version written by an earlier batch. A batch that is replayed after a failure or a
-restart therefore rebuilds exactly the version it wrote before, so the sink is exactly-once even
-though Spark delivers the batch at least once. Upserts are order-based (the greatest record per
-key wins), which also makes replays and arrival order irrelevant to the result.
+``BatchLog`` keeps what each micro-batch produced in its own folder (``batch=<id>``). A batch that
+is replayed after a failure or a restart overwrites its own folder and reads only earlier
+batches, so the sink is exactly-once although Spark delivers batches at least once. The current
+table is the greatest record per key over the log (an associative pick), so a batch costs in
+proportion to its own size, not to the size of the table.
+
+``VersionedTable`` keeps a whole small table per batch (``v-<id>``), for state that must shrink,
+such as rows held until their load completes.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from tidemark.operators.dedup import latest_per_key
 from tidemark.sources.fs import committed, exists, list_dirs
 
 _PREFIX = "v-"
+BATCH = "batch"
+
+
+class BatchLog:
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
+            os.path.join(self.root, f"{BATCH}={batch_id}")
+        )
+
+    def entries(self, before: int | None = None) -> DataFrame:
+        """Every logged row with its batch id (only batches before ``before`` when given)."""
+        with_batch = StructType(list(self.schema.fields) + [StructField(BATCH, LongType())])
+        if not exists(self.spark, self.root):
+            return self.spark.createDataFrame([], with_batch)
+        df = self.spark.read.schema(with_batch).option("basePath", self.root).parquet(self.root)
+        return df if before is None else df.filter(F.col(BATCH) < before)
+
+    def current(self, keys: Sequence[str], order: Sequence[str], before: int | None = None) -> DataFrame:
+        """The greatest logged record per key by ``order`` (later batches win ties)."""
+        picked = latest_per_key(self.entries(before), keys, list(order) + [BATCH])
+        return picked.select(*self.schema.fieldNames())
 
 
 class VersionedTable:
@@ -27,11 +59,9 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         names = [n for n in list_dirs(self.spark, self.root) if n.startswith(_PREFIX)]
-        versions = []
-        for name in names:
-            if committed(self.spark, os.path.join(self.root, name)):
-                versions.append(int(name[len(_PREFIX):]))
-        return sorted(versions)
+        return sorted(
+            int(name[len(_PREFIX):]) for name in names if committed(self.spark, os.path.join(self.root, name))
+        )
 
     def latest(self, before: int | None = None) -> DataFrame:
         """Newest committed version (older than ``before`` when given); empty if none."""
@@ -46,14 +76,11 @@ class VersionedTable:
             os.path.join(self.root, f"{_PREFIX}{version:020d}")
         )
 
-    def has_versions(self) -> bool:
-        return exists(self.spark, self.root) and bool(self.versions())
-
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, schema: StructType) -> DataFrame:
     """A file stream over a raw table: its folder of parts, or its single file in ``base_dir``."""
     path = os.path.join(base_dir, f"{name}.parquet")
     reader = spark.readStream.schema(schema)
-    if path in [os.path.join(base_dir, d) for d in list_dirs(spark, base_dir)]:
+    if f"{name}.parquet" in list_dirs(spark, base_dir):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
