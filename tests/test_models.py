@@ -168,3 +168,26 @@ def test_approximate_quantiles_are_observed_values_within_rank_error(spark, smal
             hi = sum(v <= got for v in values)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_staged_warehouse_equals_lazy(spark, small_dir):
+    from tests.conftest import rows_of
+    from tidemark.session import new_work_dir
+
+    lazy = Warehouse.from_dir(spark, small_dir)
+    staged = Warehouse.from_dir(spark, small_dir, stage_root=new_work_dir(spark, "stage-test"))
+    for name in ("daily_prices", "fact_fx_daily", "coin_performance"):
+        assert rows_of(staged.table(name)) == rows_of(lazy.table(name)), name
+
+
+def test_results_ignore_input_partitioning(spark, small_dir):
+    from tests.conftest import rows_of
+
+    base = Warehouse.from_dir(spark, small_dir)
+    shuffled = Warehouse(base.raw.replace(
+        chart_points=base.raw.chart_points.repartition(7, "price_ts_ms"),
+        fx_quotes=base.raw.fx_quotes.repartition(5),
+        market_snapshots=base.raw.market_snapshots.repartition(3, "name"),
+    ), base.params)
+    for name in ("daily_prices", "clean_fx_rates", "clean_snapshots", "market_overview"):
+        assert rows_of(shuffled.table(name)) == rows_of(base.table(name)), name

@@ -33,8 +33,8 @@ WINDOWS_AS_OF = dt.date(2026, 12, 12)
 
 
 def _wh(spark: SparkSession, base_dir: str, **changes) -> Warehouse:
-    """The warehouse of one job run; its shared silver tables are staged once for this run."""
-    return Warehouse.from_dir(spark, base_dir, DEFAULT, stage_root=new_work_dir(spark, "stage"), **changes)
+    """The warehouse of one job run, planned lazily so Catalyst prunes and reuses shared plans."""
+    return Warehouse.from_dir(spark, base_dir, DEFAULT, **changes)
 
 
 # --- bronze and silver ------------------------------------------------------------------------
