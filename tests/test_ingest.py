@@ -142,12 +142,12 @@ def test_refresh_windows(spark, small_dir):
     fx = read_table(spark, small_dir, "fx_quotes")
     snaps = read_table(spark, small_dir, "market_snapshots")
     as_of = dt.date(2026, 12, 12)
-    full = {(r.feed, r.key): r.days for r in ingest.plan_refresh_windows(chart, fx, snaps, as_of).collect()}
+    full = {(r.feed, r.key): r.days for r in ingest.refresh_windows(chart, fx, snaps, as_of).collect()}
     assert full[("fx", "ALL")] == 7 and set(full.values()) == {2, 7}
-    empty = ingest.plan_refresh_windows(chart.limit(0), fx.limit(0), snaps, as_of).collect()
+    empty = ingest.refresh_windows(chart.limit(0), fx.limit(0), snaps, as_of).collect()
     assert {r.days for r in empty} == {365} and all(r.from_date == dt.date(2025, 12, 12) for r in empty)
     one_coin = chart.filter(F.lower(F.btrim("coin_id", F.lit(" \t"))) == "aurelix")
-    per_key = {r.key: r.days for r in ingest.plan_refresh_windows(one_coin, fx, snaps, as_of, per_key=True).collect()}
+    per_key = {r.key: r.days for r in ingest.refresh_windows(one_coin, fx, snaps, as_of, per_key=True).collect()}
     assert per_key["aurelix"] == 2 and 365 in per_key.values()
 
 

@@ -47,7 +47,7 @@ def test_holdings_coverage_reasons(spark):
     from tidemark.plans.warehouse import Warehouse
 
     wh = Warehouse(b.raw(spark, ledger, chart, None, snaps, lots), RunParams(as_of=dt.date(2026, 1, 10)))
-    got = {r.holding_id: r.reason for r in quality.holdings_coverage(wh.holdings, wh.dim_coin, wh.fact_price_daily).collect()}
+    got = {r.holding_id: r.reason for r in quality.check_holdings_coverage(wh.holdings, wh.dim_coin, wh.fact_price_daily).collect()}
     assert got == {2: "unknown_coin", 3: "after_last_price"}
 
 

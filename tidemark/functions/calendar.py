@@ -51,3 +51,25 @@ def calendar_parts(d: Column) -> list[Column]:
 def hours_between(later: Column, earlier: Column) -> Column:
     """Elapsed hours between two timestamps as a double."""
     return (F.unix_micros(later) - F.unix_micros(earlier)).cast("double") / 3.6e9
+
+
+def plus_years(d: Column, years: int) -> Column:
+    """The same day ``years`` later (29 February becomes 28 February in common years)."""
+    return F.add_months(d, 12 * years)
+
+
+def days_before(d: Column, days: int) -> Column:
+    return F.date_sub(d, days)
+
+
+def days_since(d: Column, first: Column) -> Column:
+    """Whole days from ``first`` to ``d``."""
+    return F.datediff(d, first)
+
+
+def parse_timestamps(c: Column, strict: bool) -> Column:
+    """Text or timestamps to timestamps: strict casts fail on bad input, lenient ones give NULL.
+
+    Strict parsing is for stamps this warehouse writes itself; upstream fields are lenient.
+    """
+    return c.cast("timestamp") if strict else c.try_cast("timestamp")

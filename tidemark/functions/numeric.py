@@ -86,6 +86,15 @@ def safe_ratio(num: Column, den: Column) -> Column:
     return num.cast("double") / F.nullif(den.cast("double"), F.lit(0.0))
 
 
-def scaled(c: Column, power_of_ten: int, digits: int = 2) -> Column:
-    """Amount divided by 10**power_of_ten (millions, billions), rounded as a double."""
-    return round_double(c.cast("double") / float(10**power_of_ten), digits)
+# Display units of report amounts, as powers of ten.
+UNITS = {"units": 0, "thousands": 3, "millions": 6, "billions": 9}
+
+
+def round_scaled(c: Column, digits: int = 2, unit: str = "units") -> Column:
+    """Amount in ``unit`` (millions, billions, ...), rounded half away from zero as a double."""
+    return round_double(c.cast("double") / float(10 ** UNITS[unit]), digits)
+
+
+def zero_if_null(c: Column) -> Column:
+    """Missing counts read as 0, keeping the column's type."""
+    return F.coalesce(c, F.lit(0).cast("bigint"))

@@ -14,14 +14,21 @@ def trimmed(c: Column) -> Column:
     return F.btrim(c, F.lit(TRIM_SET))
 
 
+def normalize_text(c: Column, case: str) -> Column:
+    """Trimmed text in ``case`` ("lower" or "upper")."""
+    if case not in ("lower", "upper"):
+        raise ValueError(f"case must be 'lower' or 'upper', not {case!r}")
+    return F.lower(trimmed(c)) if case == "lower" else F.upper(trimmed(c))
+
+
 def normalize_id(c: Column) -> Column:
     """Coin ids: trimmed and lower-cased, so case and padding never split a coin."""
-    return F.lower(trimmed(c))
+    return normalize_text(c, "lower")
 
 
 def normalize_code(c: Column) -> Column:
     """Currency codes and symbols: trimmed and upper-cased."""
-    return F.upper(trimmed(c))
+    return normalize_text(c, "upper")
 
 
 def surrogate_key(c: Column) -> Column:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import latest_per_key
 from tidemark.plans import analytics, build, ingest, quality, reports
-from tidemark.plans.silver import typed_snapshots
+from tidemark.operators.filters import latest_value
+from tidemark.plans.silver import type_snapshots
 from tidemark.plans.params import DEFAULT, UTC
 from tidemark.plans.warehouse import Warehouse
 from tidemark.session import new_work_dir
@@ -167,11 +168,11 @@ def fact_snapshot_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_snapshot_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Snapshots a high-water update skips: completed after the cutoff, dated at or before the mark."""
     early, current = _stored_snapshot_fact(spark, base_dir, SNAPSHOT_CUTOFF)
-    mark = early.fact_snapshot.agg(F.max("snapshot_ts")).scalar()
+    mark = latest_value(early.fact_snapshot, "snapshot_ts")
     loads = current.completed_loads.filter(F.col("load_completed_at") > F.lit(SNAPSHOT_CUTOFF).cast("timestamp"))
     # The load of each fact row: the winning (greatest) load id of its clean snapshot.
     winners = latest_per_key(
-        typed_snapshots(current.trusted_snapshots).select("coin_id", "snapshot_ts", "load_id", "price_usd"),
+        type_snapshots(current.trusted_snapshots).select("coin_id", "snapshot_ts", "load_id", "price_usd"),
         keys=["coin_id", "snapshot_ts"],
         order=["load_id", "price_usd"],
     )
@@ -365,7 +366,7 @@ def snapshot_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
 def holdings_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lots that cannot be valued: unknown coin or bought after the coin's last price."""
     wh = _wh(spark, base_dir)
-    return quality.holdings_coverage(wh.holdings, wh.dim_coin, wh.fact_price_daily)
+    return quality.check_holdings_coverage(wh.holdings, wh.dim_coin, wh.fact_price_daily)
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -430,7 +431,7 @@ def failed_fx_responses(spark: SparkSession, base_dir: str) -> DataFrame:
 def plan_refresh_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days of history the next ingest run fetches, per coin and for the rate feed."""
     raw = RawTables.read(spark, base_dir)
-    return ingest.plan_refresh_windows(raw.chart_points, raw.fx_quotes, raw.market_snapshots, WINDOWS_AS_OF)
+    return ingest.refresh_windows(raw.chart_points, raw.fx_quotes, raw.market_snapshots, WINDOWS_AS_OF)
 
 
 def merge_price_history(spark: SparkSession, base_dir: str) -> DataFrame:

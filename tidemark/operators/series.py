@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.numeric import PCT, pct_change
+from tidemark.functions.numeric import PCT, exact_difference, pct_change
 
 
 def ordered(key: str | Sequence[str], order: str):
@@ -34,17 +34,37 @@ def previous(col: str, key: str | Sequence[str], order: str, n: int = 1) -> Colu
     return F.lag(F.col(col), n).over(ordered(key, order))
 
 
+def period_change(col: str, key: str | Sequence[str], order: str) -> tuple[Column, Column, Column]:
+    """Previous row's value, the exact change from it and the percent change (6 places)."""
+    prev = previous(col, key, order)
+    return prev, exact_difference(F.col(col), prev), pct_change(F.col(col), prev)
+
+
 def trailing_return(col: str, key: str | Sequence[str], order: str, n: int) -> Column:
     """Percent change against the value ``n`` rows back; NULL without such a row."""
     return pct_change(F.col(col), previous(col, key, order, n))
 
 
-def rolling_stddev(col: str, key: str | Sequence[str], order: str, rows: int) -> Column:
-    """Sample standard deviation over a trailing row frame, NULL below two values, 6 places."""
+def trailing_returns(col: str, key: str | Sequence[str], order: str, lags: Sequence[int]) -> list[Column]:
+    """``return_<n>d_pct`` against ``n`` rows back for each lag (rows, not calendar days)."""
+    return [trailing_return(col, key, order, n).alias(f"return_{n}d_pct") for n in lags]
+
+
+def rolling_volatility(col: str, key: str | Sequence[str], order: str, rows: int = 30) -> Column:
+    """Sample standard deviation over a trailing row frame, NULL below two values, 6 places.
+
+    Partial frames at the start of a series count; the value is not annualised.
+    """
     sd = F.stddev_samp(F.col(col).cast("double")).over(trailing(key, order, rows))
     return sd.cast(PCT)
 
 
+def history_length(key: str | Sequence[str]) -> Column:
+    """Row count of the key's whole series, on every row."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return F.count(F.lit(1)).over(Window.partitionBy(*keys))
+
+
 def moving_average(col: str, key: str | Sequence[str], order: str, rows: int) -> Column:
     """Mean over a trailing row frame, as a double (the mean of the doubled values)."""
     return F.avg(F.col(col).cast("double")).over(trailing(key, order, rows))

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.calendar import calendar_parts, date_key
+from tidemark.functions.calendar import calendar_parts, date_key, plus_years
 from tidemark.functions.lookups import currency_name
-from tidemark.functions.numeric import exact_difference, pct_change
+from tidemark.functions.numeric import exact_difference, pct_change, zero_if_null
 from tidemark.functions.text import surrogate_key
+from tidemark.operators.aggregates import coverage_by_key, distinct_keys
+from tidemark.operators.filters import latest_value
+from tidemark.operators.joins import date_spine, lookup_attributes
 from tidemark.operators.series import previous
 
 # --- dimensions -------------------------------------------------------------------------------
@@ -26,13 +29,10 @@ def dim_coin(snapshots: DataFrame, prices: DataFrame) -> DataFrame:
         F.max("snapshot_date").alias("last_seen_date"),
         F.count(F.lit(1)).alias("snapshot_count"),
     )
-    coverage = prices.groupBy("coin_id").agg(
-        F.min("price_date").alias("first_price_date"),
-        F.max("price_date").alias("last_price_date"),
-        F.count(F.lit(1)).alias("_price_days"),
-    )
-    newest = snapshots.agg(F.max("snapshot_ts")).scalar()
-    return per_coin.join(coverage, "coin_id", "left").select(
+    coverage = coverage_by_key(prices, "coin_id", "price_date", "first_price_date", "last_price_date", "_price_days")
+    newest = latest_value(snapshots, "snapshot_ts")
+    covered = lookup_attributes(per_coin, coverage, "coin_id", ["first_price_date", "last_price_date", "_price_days"])
+    return covered.select(
         surrogate_key(F.col("coin_id")).alias("coin_key"),
         "coin_id",
         F.col("_latest.symbol").alias("symbol"),
@@ -43,14 +43,14 @@ def dim_coin(snapshots: DataFrame, prices: DataFrame) -> DataFrame:
         "snapshot_count",
         "first_price_date",
         "last_price_date",
-        F.coalesce(F.col("_price_days"), F.lit(0).cast("bigint")).alias("days_of_history"),
+        zero_if_null(F.col("_price_days")).alias("days_of_history"),
         (F.col("_latest.snapshot_ts") == newest).alias("is_active"),
     )
 
 
 def dim_currency(fx: DataFrame, base_currency: str = "USD") -> DataFrame:
     """One row per observed quote currency, with display name and base flag."""
-    codes = fx.select(F.col("quote_currency").alias("currency_code")).distinct()
+    codes = distinct_keys(fx.select(F.col("quote_currency").alias("currency_code")), ["currency_code"])
     return codes.select(
         surrogate_key(F.col("currency_code")).alias("currency_key"),
         "currency_code",
@@ -61,10 +61,8 @@ def dim_currency(fx: DataFrame, base_currency: str = "USD") -> DataFrame:
 
 def dim_date(prices: DataFrame) -> DataFrame:
     """Every day from the first priced day to one year after the last, inclusive."""
-    bounds = prices.agg(F.min("price_date").alias("lo"), F.max("price_date").alias("hi"))
-    days = bounds.filter(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence(F.col("lo"), F.add_months(F.col("hi"), 12))).alias("d")
-    )
+    bounds = prices.agg(F.min("price_date").alias("lo"), plus_years(F.max("price_date"), 1).alias("hi"))
+    days = date_spine(bounds.filter(F.col("lo").isNotNull()), "lo", "hi", "d")
     return days.select(*calendar_parts(F.col("d")))
 
 

@@ -6,8 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import LOCAL, fx_rate, money, pct_change, position_value, to_local
-from tidemark.operators.aggregates import best_by, mean_double, truncated_median6, worst_by
-from tidemark.operators.series import rolling_stddev, trailing_return
+from tidemark.operators.aggregates import (
+    advance_decline,
+    decimal_totals,
+    distinct_counts,
+    global_bounds,
+    mean_return,
+    median_return,
+    top_movers,
+)
+from tidemark.operators.filters import latest_value
+from tidemark.operators.joins import expand_holdings, fan_out_currencies, join_latest_rates, lookup_attributes
+from tidemark.operators.series import history_length, period_change, rolling_volatility, trailing_returns
 
 # --- coin performance -------------------------------------------------------------------------
 
@@ -25,7 +35,6 @@ def coin_performance(
     30 daily returns. Each coin keeps its own last price, and every coin is converted at the rates
     of the globally last priced day; without rates that day the mart is empty.
     """
-    w_all = Window.partitionBy("coin_id")
     per_row = facts.select(
         "coin_key",
         "coin_id",
@@ -34,30 +43,24 @@ def coin_performance(
         "market_cap_usd",
         "total_volume_usd",
         "daily_return_pct",
-        trailing_return("price_usd", "coin_id", "price_date", 7).alias("return_7d_pct"),
-        trailing_return("price_usd", "coin_id", "price_date", 30).alias("return_30d_pct"),
-        trailing_return("price_usd", "coin_id", "price_date", 90).alias("return_90d_pct"),
-        rolling_stddev("daily_return_pct", "coin_id", "price_date", 30).alias("volatility_30d_pct"),
-        F.count(F.lit(1)).over(w_all).alias("days_of_history"),
-        F.max("price_date").over(w_all).alias("_last_date"),
+        *trailing_returns("price_usd", "coin_id", "price_date", (7, 30, 90)),
+        rolling_volatility("daily_return_pct", "coin_id", "price_date", 30).alias("volatility_30d_pct"),
+        history_length("coin_id").alias("days_of_history"),
+        F.max("price_date").over(Window.partitionBy("coin_id")).alias("_last_date"),
     )
     latest = per_row.filter(F.col("price_date") == F.col("_last_date"))
-    as_of = facts.agg(F.max("price_date")).scalar()
-    # One date's rates: at most one row per currency pair, so the broadcast side is bounded.
-    rates = F.broadcast(
-        fx_facts.filter(F.col("rate_date") == as_of).select(
-            "currency_key", F.col("quote_currency").alias("currency_code"), "rate_to_usd", "rate_date"
-        )
+    rates = fx_facts.select(
+        "currency_key", F.col("quote_currency").alias("currency_code"), "rate_to_usd", "rate_date"
     )
     ranks = snapshots.groupBy("coin_id").agg(
         F.max(F.struct("snapshot_ts", "market_cap_rank"))["market_cap_rank"].alias("market_cap_rank")
     )
-    joined = (
-        latest.withColumn("as_of_date", as_of)
-        .join(rates, F.col("as_of_date") == F.col("rate_date"))
-        .join(coins.select("coin_id", "symbol", F.col("name").alias("coin_name"), "is_active"), "coin_id", "left")
-        .join(currencies.select("currency_code", "currency_name"), "currency_code", "left")
-        .join(ranks, "coin_id", "left")
+    priced = join_latest_rates(latest, rates, latest_value(facts, "price_date")).withColumnRenamed(
+        "rate_date", "as_of_date"
+    )
+    labelled = lookup_attributes(priced, coins, "coin_id", ["symbol", F.col("name").alias("coin_name"), "is_active"])
+    joined = lookup_attributes(
+        lookup_attributes(labelled, currencies, "currency_code", ["currency_name"]), ranks, "coin_id", ["market_cap_rank"]
     )
     return joined.select(
         "coin_key",
@@ -95,17 +98,14 @@ def daily_market(facts: DataFrame) -> DataFrame:
     bounded by the number of coins.
     """
     ret = F.col("daily_return_pct")
-    gainer = best_by(ret, F.col("coin_id"))
-    loser = worst_by(ret, F.col("coin_id"))
+    gainer, loser = top_movers(ret, F.col("coin_id"))
     return facts.groupBy("price_date").agg(
         # (coin_id, price_date) is the fact's grain, so counting rows counts distinct coins.
         F.count(F.lit(1)).alias("tracked_coins"),
-        F.sum("market_cap_usd").alias("total_market_cap_usd"),
-        F.sum("total_volume_usd").alias("total_volume_usd"),
-        mean_double(ret).alias("avg_daily_return_pct"),
-        truncated_median6(ret).alias("median_daily_return_pct"),
-        F.count_if(ret > 0).alias("advancing_coins"),
-        F.count_if(ret < 0).alias("declining_coins"),
+        *decimal_totals({"total_market_cap_usd": "market_cap_usd", "total_volume_usd": "total_volume_usd"}),
+        mean_return(ret).alias("avg_daily_return_pct"),
+        median_return(ret).alias("median_daily_return_pct"),
+        *advance_decline(ret),
         gainer.alias("_gainer"),
         loser.alias("_loser"),
     ).select(
@@ -139,9 +139,7 @@ def market_overview(facts: DataFrame, fx_facts: DataFrame, currencies: DataFrame
         "rate_to_usd",
         F.col("is_filled").alias("is_filled_rate"),
     )
-    joined = daily.join(rates, "price_date").join(
-        currencies.select("currency_code", "currency_name"), "currency_code", "left"
-    )
+    joined = lookup_attributes(fan_out_currencies(daily, rates), currencies, "currency_code", ["currency_name"])
     return joined.select(
         "date_key",
         "price_date",
@@ -178,16 +176,12 @@ def lot_days(lots: DataFrame, facts: DataFrame) -> DataFrame:
     on the reporting currency (USD value, P&L, 6-place roundings) is computed here, once per lot
     and day, before the currency fan-out.
     """
-    bounds = facts.agg(F.struct(F.min("price_date").alias("lo"), F.max("price_date").alias("hi"))).scalar()
-    lo, hi = bounds["lo"], bounds["hi"]
-    start = F.greatest(F.col("acquired_date"), lo)
-    days = F.when(start <= hi, F.sequence(start, hi))
-    expanded = lots.select(
-        "holding_id", "coin_id", "quantity", "acquired_date", "cost_basis_usd", F.explode(days).alias("price_date")
-    )
-    priced = expanded.join(
+    lo, hi = global_bounds(facts, "price_date")
+    priced = expand_holdings(
+        lots.select("holding_id", "coin_id", "quantity", "acquired_date", "cost_basis_usd"),
         facts.select("coin_id", "price_date", "coin_key", "date_key", "price_usd", "daily_return_pct"),
-        ["coin_id", "price_date"],
+        lo,
+        hi,
     )
     valued = priced.withColumn("position_value_usd", position_value(F.col("quantity"), F.col("price_usd")))
     return valued.select(
@@ -244,14 +238,15 @@ POSITION_COLUMNS = [
 
 def _day_rates(fx_facts: DataFrame, currencies: DataFrame) -> DataFrame:
     """Rates per priced day and reporting currency with names and the 8-place rounded rate."""
-    return fx_facts.select(
+    rates = fx_facts.select(
         F.col("rate_date").alias("price_date"),
         "currency_key",
         F.col("quote_currency").alias("currency_code"),
         "rate_to_usd",
         F.col("is_filled").alias("is_filled_rate"),
         fx_rate(F.col("rate_to_usd")).alias("_rate_r"),
-    ).join(currencies.select("currency_code", "currency_name"), "currency_code", "left")
+    )
+    return lookup_attributes(rates, currencies, "currency_code", ["currency_name"])
 
 
 def position_values(
@@ -263,10 +258,8 @@ def position_values(
     currency. Coin labels are looked up before the fan-out and currency labels on the rates
     side; both lookups keep every row. After the fan-out only the three local products remain.
     """
-    labelled = valued.join(
-        coins.select("coin_id", "symbol", F.col("name").alias("coin_name")), "coin_id", "left"
-    )
-    joined = labelled.join(_day_rates(fx_facts, currencies), "price_date")
+    labelled = lookup_attributes(valued, coins, "coin_id", ["symbol", F.col("name").alias("coin_name")])
+    joined = fan_out_currencies(labelled, _day_rates(fx_facts, currencies))
     rate = F.col("_rate_r")
     return joined.select(
         *POSITION_COLUMNS[:18],
@@ -287,14 +280,14 @@ def portfolio_summary(valued: DataFrame, fx_facts: DataFrame, currencies: DataFr
     New lots count as gains in the daily change.
     """
     per_day = valued.groupBy("price_date", "date_key").agg(
-        F.countDistinct("holding_id").alias("holdings_count"),
+        distinct_counts("holding_id").alias("holdings_count"),
         F.sum("position_value_usd").alias("total_value_usd"),
         F.sum("_value_m").alias("_value_m"),
         F.sum("cost_basis_usd").alias("total_cost_basis_usd"),
         F.sum("_cost_m").alias("_cost_m"),
         F.sum("unrealized_pnl_usd").alias("total_unrealized_pnl_usd"),
     )
-    joined = per_day.join(_day_rates(fx_facts, currencies), "price_date")
+    joined = fan_out_currencies(per_day, _day_rates(fx_facts, currencies))
     rate = F.col("rate_to_usd")
     value_local = to_local(F.col("_value_m"), rate)
     cost_local = to_local(F.col("_cost_m"), rate)
@@ -316,8 +309,8 @@ def portfolio_summary(valued: DataFrame, fx_facts: DataFrame, currencies: DataFr
         pct_change(F.col("total_value_usd"), F.col("total_cost_basis_usd")).alias("total_unrealized_pnl_pct"),
         F.col("is_filled_rate").alias("has_filled_rate"),
     )
-    w = Window.partitionBy("currency_code").orderBy("price_date")
-    prev = F.lag("total_value_local").over(w)
+    # The day's rate flag is the bool_or of its lots' flags: every lot of a day shares the rate.
+    prev, _, change_pct = period_change("total_value_local", "currency_code", "price_date")
     return totals.select(
         "date_key",
         "price_date",
@@ -333,6 +326,6 @@ def portfolio_summary(valued: DataFrame, fx_facts: DataFrame, currencies: DataFr
         "total_unrealized_pnl_local",
         "total_unrealized_pnl_pct",
         prev.alias("prev_total_value_local"),
-        pct_change(F.col("total_value_local"), prev).alias("day_over_day_change_pct"),
+        change_pct.alias("day_over_day_change_pct"),
         "has_filled_rate",
     )

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.calendar import hours_between
+from tidemark.operators.joins import unmatched_keys
 from tidemark.plans.warehouse import LAYERS
 
 # Required (not-null) columns of each built table and of the lot table.
@@ -108,8 +109,7 @@ def check_unique(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def check_relationships(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-NULL key has no parent row."""
-    keys = parent.select(F.col(field).alias("_parent_key")).distinct()
-    return child.filter(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_parent_key"), "left_anti")
+    return unmatched_keys(child, col, parent, field)
 
 
 def check_accepted_values(df: DataFrame, col: str, values: Sequence[str]) -> DataFrame:
@@ -261,7 +261,7 @@ def quality_report(tables: Callable[[str], DataFrame], accepted: Sequence[str],
     )
 
 
-def holdings_coverage(lots: DataFrame, coins: DataFrame, facts: DataFrame) -> DataFrame:
+def check_holdings_coverage(lots: DataFrame, coins: DataFrame, facts: DataFrame) -> DataFrame:
     """Lots that cannot be valued: unknown coin, or acquired after the coin's last price."""
     known = coins.select("coin_id", F.lit(True).alias("_known"))
     last = facts.groupBy("coin_id").agg(F.max("price_date").alias("last_price_date"))

@@ -10,21 +10,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.lookups import risk_tier
-from tidemark.functions.numeric import round_double, round_to, safe_ratio, scaled
+from tidemark.functions.numeric import round_double, round_scaled, round_to, safe_ratio
+from tidemark.operators.filters import at_latest, filter_reports
+from tidemark.operators.joins import attach_scalar, star_join
+from tidemark.operators.ordering import order_by_rank, order_report, top_k
 from tidemark.operators.series import drawdown_pct
 
 
-def _at_latest(df: DataFrame, col: str) -> DataFrame:
-    return df.filter(F.col(col) == df.agg(F.max(col)).scalar())
-
-
-def _rank_order(df: DataFrame, cap: str) -> DataFrame:
-    return df.orderBy(F.coalesce(F.col("market_cap_rank"), F.lit(999)).asc(), F.col(cap).desc_nulls_last())
-
-
 def executive_summary(summary: DataFrame) -> DataFrame:
     """Latest day per reporting currency: value, cost, P&L, daily change, carried-rate flag."""
-    latest = _at_latest(summary, "price_date")
+    latest = at_latest(summary, "price_date")
     return latest.select(
         F.col("price_date").alias("as_of_date"),
         "currency_code",
@@ -41,11 +36,10 @@ def executive_summary(summary: DataFrame) -> DataFrame:
 
 def asset_allocation(positions: DataFrame, currency: str = "USD") -> DataFrame:
     """Latest-day lots in one currency with each lot's share of the portfolio value."""
-    newest = positions.agg(F.max("price_date")).scalar()
-    rows = positions.filter((F.col("currency_code") == currency) & (F.col("price_date") == newest))
-    total = rows.agg(F.sum("position_value_usd")).scalar()
-    share = safe_ratio(F.col("position_value_usd"), total) * 100.0
-    return rows.select(
+    rows = filter_reports(at_latest(positions, "price_date"), equals={"currency_code": currency})
+    with_total = attach_scalar(rows, "_total", rows.agg(F.sum("position_value_usd")).scalar())
+    share = safe_ratio(F.col("position_value_usd"), F.col("_total")) * 100.0
+    return with_total.select(
         "holding_id",
         "symbol",
         "coin_name",
@@ -58,12 +52,12 @@ def asset_allocation(positions: DataFrame, currency: str = "USD") -> DataFrame:
         round_to(F.col("unrealized_pnl_pct"), 2, 18).alias("unrealized_pnl_pct"),
         round_double(share, 2).alias("allocation_pct"),
         F.col("position_value_usd").alias("_sort"),
-    ).orderBy(F.col("_sort").desc_nulls_last(), F.col("holding_id").asc()).drop("_sort")
+    ).transform(order_report, F.col("_sort").desc_nulls_last(), F.col("holding_id").asc(), drop=("_sort",))
 
 
 def portfolio_trajectory(summary: DataFrame, currency: str = "USD") -> DataFrame:
     """Daily value curve of one currency's rows: moving averages, running peak, drawdown."""
-    rows = summary.filter(F.col("currency_code") == currency)
+    rows = filter_reports(summary, equals={"currency_code": currency})
     w = Window.partitionBy("currency_code").orderBy("price_date")
     value = F.col("total_value_usd")
     peak = F.max(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -83,15 +77,15 @@ def portfolio_trajectory(summary: DataFrame, currency: str = "USD") -> DataFrame
 
 def performance_matrix(performance: DataFrame, currency: str = "USD") -> DataFrame:
     """Returns, volatility, cap in billions and volume in millions, by market-cap rank."""
-    rows = performance.filter(F.col("currency_code") == currency)
+    rows = filter_reports(performance, equals={"currency_code": currency})
     out = rows.select(
         "coin_id",
         "market_cap_rank",
         "symbol",
         "coin_name",
         round_to(F.col("latest_price_usd"), 4).alias("price_usd"),
-        scaled(F.col("market_cap_usd"), 9).alias("market_cap_billions_usd"),
-        scaled(F.col("total_volume_usd"), 6).alias("volume_24h_millions_usd"),
+        round_scaled(F.col("market_cap_usd"), 2, "billions").alias("market_cap_billions_usd"),
+        round_scaled(F.col("total_volume_usd"), 2, "millions").alias("volume_24h_millions_usd"),
         round_to(F.col("return_1d_pct"), 2, 18).alias("return_1d_pct"),
         round_to(F.col("return_7d_pct"), 2, 18).alias("return_7d_pct"),
         round_to(F.col("return_30d_pct"), 2, 18).alias("return_30d_pct"),
@@ -100,12 +94,12 @@ def performance_matrix(performance: DataFrame, currency: str = "USD") -> DataFra
         "days_of_history",
         F.col("market_cap_usd").alias("_cap"),
     )
-    return _rank_order(out, "_cap").drop("_cap")
+    return order_by_rank(out, "_cap").drop("_cap")
 
 
 def risk_adjusted_momentum(performance: DataFrame, currency: str = "USD") -> DataFrame:
     """30-day return over 30-day volatility with a four-level tier; no volatility, no row."""
-    rows = performance.filter((F.col("currency_code") == currency) & F.col("volatility_30d_pct").isNotNull())
+    rows = filter_reports(performance, equals={"currency_code": currency}, not_null=["volatility_30d_pct"])
     ratio = safe_ratio(F.col("return_30d_pct"), F.col("volatility_30d_pct"))
     return rows.select(
         "coin_id",
@@ -116,12 +110,12 @@ def risk_adjusted_momentum(performance: DataFrame, currency: str = "USD") -> Dat
         round_double(ratio, 2).alias("return_to_risk_ratio_30d"),
         risk_tier(ratio).alias("risk_adjusted_tier"),
         ratio.alias("_ratio"),
-    ).orderBy(F.col("_ratio").desc_nulls_last(), F.col("coin_id").asc()).drop("_ratio")
+    ).transform(order_report, F.col("_ratio").desc_nulls_last(), F.col("coin_id").asc(), drop=("_ratio",))
 
 
 def market_breadth(overview: DataFrame, currency: str = "USD", n: int = 30) -> DataFrame:
     """The latest n days of breadth in one currency: advancing share, returns, totals, movers."""
-    rows = overview.filter(F.col("currency_code") == currency).orderBy(F.col("price_date").desc()).limit(n)
+    rows = top_k(filter_reports(overview, equals={"currency_code": currency}), n, F.col("price_date").desc())
     return rows.select(
         "price_date",
         "tracked_coins",
@@ -132,8 +126,8 @@ def market_breadth(overview: DataFrame, currency: str = "USD", n: int = 30) -> D
         ),
         round_double(F.col("avg_daily_return_pct"), 2).alias("market_avg_daily_return_pct"),
         round_to(F.col("median_daily_return_pct"), 2, 18).alias("market_median_daily_return_pct"),
-        scaled(F.col("total_market_cap_usd"), 9).alias("total_market_cap_billions_usd"),
-        scaled(F.col("total_volume_usd"), 6).alias("total_volume_millions_usd"),
+        round_scaled(F.col("total_market_cap_usd"), 2, "billions").alias("total_market_cap_billions_usd"),
+        round_scaled(F.col("total_volume_usd"), 2, "millions").alias("total_volume_millions_usd"),
         "top_gainer_coin_id",
         round_to(F.col("top_gainer_return_pct"), 2, 18).alias("top_gainer_return_pct"),
         "top_loser_coin_id",
@@ -143,9 +137,11 @@ def market_breadth(overview: DataFrame, currency: str = "USD", n: int = 30) -> D
 
 def fx_sensitivity(summary: DataFrame, currencies: DataFrame, fx_facts: DataFrame) -> DataFrame:
     """Latest valuation and rate in every reporting currency, base currency first."""
-    latest = _at_latest(summary, "price_date")
-    joined = latest.join(currencies.select("currency_key", "is_base"), "currency_key").join(
-        fx_facts.select("date_key", "currency_key", "rate_to_usd", "is_filled"), ["date_key", "currency_key"]
+    latest = at_latest(summary, "price_date")
+    joined = star_join(
+        latest,
+        (currencies.select("currency_key", "is_base"), "currency_key"),
+        (fx_facts.select("date_key", "currency_key", "rate_to_usd", "is_filled"), ["date_key", "currency_key"]),
     )
     return joined.select(
         "currency_code",
@@ -162,8 +158,8 @@ def fx_sensitivity(summary: DataFrame, currencies: DataFrame, fx_facts: DataFram
 
 def liquidity_spread(snapshot_facts: DataFrame, coins: DataFrame) -> DataFrame:
     """Newest snapshot: 24-hour high-low spread and volume-to-cap turnover, in percent."""
-    latest = _at_latest(snapshot_facts, "snapshot_ts")
-    joined = latest.join(coins.select("coin_key", "symbol", F.col("name").alias("coin_name")), "coin_key")
+    latest = at_latest(snapshot_facts, "snapshot_ts")
+    joined = star_join(latest, (coins.select("coin_key", "symbol", F.col("name").alias("coin_name")), "coin_key"))
     out = joined.select(
         "coin_id",
         "symbol",
@@ -177,20 +173,20 @@ def liquidity_spread(snapshot_facts: DataFrame, coins: DataFrame) -> DataFrame:
             * 100.0,
             2,
         ).alias("spread_24h_pct"),
-        scaled(F.col("total_volume_usd"), 6).alias("volume_24h_millions_usd"),
-        scaled(F.col("market_cap_usd"), 9).alias("market_cap_billions_usd"),
+        round_scaled(F.col("total_volume_usd"), 2, "millions").alias("volume_24h_millions_usd"),
+        round_scaled(F.col("market_cap_usd"), 2, "billions").alias("market_cap_billions_usd"),
         round_double(safe_ratio(F.col("total_volume_usd"), F.col("market_cap_usd")) * 100.0, 2).alias(
             "turnover_ratio_pct"
         ),
         F.col("snapshot_ts").alias("snapshot_timestamp_utc"),
         F.col("market_cap_usd").alias("_cap"),
     )
-    return _rank_order(out, "_cap").drop("_cap")
+    return order_by_rank(out, "_cap").drop("_cap")
 
 
 def portfolio_brief(summary: DataFrame) -> DataFrame:
     """Latest value, P&L percent and lot count per currency."""
-    latest = _at_latest(summary, "price_date")
+    latest = at_latest(summary, "price_date")
     return latest.select(
         "currency_code",
         round_to(F.col("total_value_local"), 2).alias("value"),
@@ -201,7 +197,7 @@ def portfolio_brief(summary: DataFrame) -> DataFrame:
 
 def performance_brief(performance: DataFrame, currency: str = "USD") -> DataFrame:
     """USD price, 7- and 30-day return, volatility and rank per coin, by rank."""
-    rows = performance.filter(F.col("currency_code") == currency)
+    rows = filter_reports(performance, equals={"currency_code": currency})
     return rows.select(
         "coin_id",
         "symbol",
@@ -215,7 +211,7 @@ def performance_brief(performance: DataFrame, currency: str = "USD") -> DataFram
 
 def breadth_brief(overview: DataFrame, currency: str = "USD", n: int = 10) -> DataFrame:
     """Last n days of advancers, decliners and top gainer."""
-    rows = overview.filter(F.col("currency_code") == currency).orderBy(F.col("price_date").desc()).limit(n)
+    rows = top_k(filter_reports(overview, equals={"currency_code": currency}), n, F.col("price_date").desc())
     return rows.select("price_date", "advancing_coins", "declining_coins", "top_gainer_coin_id").orderBy(
         F.col("price_date").desc()
     )
@@ -223,12 +219,13 @@ def breadth_brief(overview: DataFrame, currency: str = "USD", n: int = 10) -> Da
 
 def top_performers(performance: DataFrame, currency: str = "IDR", min_days: int = 90, k: int = 3) -> DataFrame:
     """The k best 30-day returns among coins with enough history, priced in one currency."""
-    rows = performance.filter(
-        (F.col("currency_code") == currency)
-        & (F.col("days_of_history") >= min_days)
-        & F.col("return_30d_pct").isNotNull()
+    rows = filter_reports(
+        performance,
+        equals={"currency_code": currency},
+        at_least={"days_of_history": min_days},
+        not_null=["return_30d_pct"],
     )
-    best = rows.orderBy(F.col("return_30d_pct").desc(), F.col("coin_id").asc()).limit(k)
+    best = top_k(rows, k, F.col("return_30d_pct").desc(), F.col("coin_id").asc())
     return best.select(
         "coin_id",
         "symbol",

@@ -7,10 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.calendar import utc_date
+from tidemark.functions.calendar import parse_timestamps, utc_date
 from tidemark.functions.numeric import STORED
 from tidemark.functions.text import normalize_code, normalize_id, trimmed
+from tidemark.operators.aggregates import distinct_keys, global_bounds
 from tidemark.operators.dedup import latest_per_key
+from tidemark.operators.filters import closed_days, latest_value
+from tidemark.operators.joins import align_to_spine, date_spine
 from tidemark.operators.series import forward_fill
 
 DAILY_PRICE_COLUMNS = [
@@ -24,7 +27,7 @@ DAILY_PRICE_COLUMNS = [
 ]
 
 
-def typed_price_history(trusted: DataFrame) -> DataFrame:
+def type_prices(trusted: DataFrame) -> DataFrame:
     """Trusted history with normalised coin ids and dates; valid (positive) prices only."""
     return trusted.select(
         normalize_id(F.col("coin_id")).alias("coin_id"),
@@ -38,18 +41,13 @@ def typed_price_history(trusted: DataFrame) -> DataFrame:
     ).filter(F.col("price_usd").isNotNull() & (F.col("price_usd") > 0))
 
 
-def closed_days(df: DataFrame, as_of: dt.date, col: str = "price_date") -> DataFrame:
-    """Rows dated before ``as_of``: the day of ``as_of`` is still moving and is left out."""
-    return df.filter(F.col(col) < F.lit(as_of))
-
-
 def daily_prices(trusted_history: DataFrame, as_of: dt.date) -> DataFrame:
     """One price per coin and closed UTC day; the latest valid restatement wins.
 
     Invalid prices are dropped before picking, so a newer NULL or zero never hides an older valid
     price. The pick is the greatest (ingested_at, price_ts_ms, load_id, price_usd).
     """
-    typed = closed_days(typed_price_history(trusted_history), as_of)
+    typed = closed_days(type_prices(trusted_history), as_of)
     return latest_per_key(
         typed,
         keys=["coin_id", "price_date"],
@@ -106,7 +104,7 @@ CLEAN_SNAPSHOT_COLUMNS = [
 ]
 
 
-def typed_snapshots(trusted: DataFrame) -> DataFrame:
+def type_snapshots(trusted: DataFrame) -> DataFrame:
     """Renamed and typed snapshots with a price (zero kept); load_id carried for the pick."""
     renamed = [F.col(src).alias(dst) for src, dst in SNAPSHOT_RENAMES.items()]
     kept = [
@@ -127,9 +125,9 @@ def typed_snapshots(trusted: DataFrame) -> DataFrame:
         utc_date(F.col("ingested_at")).alias("snapshot_date"),
         *renamed,
         *kept,
-        F.col("ath_date").try_cast("timestamp").alias("ath_date"),
-        F.col("atl_date").try_cast("timestamp").alias("atl_date"),
-        F.col("last_updated").try_cast("timestamp").alias("source_last_updated"),
+        parse_timestamps(F.col("ath_date"), strict=False).alias("ath_date"),
+        parse_timestamps(F.col("atl_date"), strict=False).alias("atl_date"),
+        parse_timestamps(F.col("last_updated"), strict=False).alias("source_last_updated"),
         "load_id",
     )
 
@@ -137,7 +135,7 @@ def typed_snapshots(trusted: DataFrame) -> DataFrame:
 def clean_snapshots(trusted_snapshots: DataFrame) -> DataFrame:
     """One snapshot per coin and run timestamp; the greatest load id, then price, wins."""
     return latest_per_key(
-        typed_snapshots(trusted_snapshots),
+        type_snapshots(trusted_snapshots),
         keys=["coin_id", "snapshot_ts"],
         order=["load_id", "price_usd"],
         columns=CLEAN_SNAPSHOT_COLUMNS + ["load_id"],
@@ -147,13 +145,9 @@ def clean_snapshots(trusted_snapshots: DataFrame) -> DataFrame:
 FX_COLUMNS = ["rate_date", "base_currency", "quote_currency", "rate_to_usd", "ingested_at"]
 
 
-def clean_fx_rates(trusted_fx: DataFrame) -> DataFrame:
-    """One rate per (date, base, quote), newest ingestion winning, plus identity rows.
-
-    Each (date, base) with kept rates gets one base-to-base row at rate 1, stamped with the
-    latest ingestion of that date and base, unless the feed already published one.
-    """
-    typed = trusted_fx.select(
+def type_fx(trusted_fx: DataFrame) -> DataFrame:
+    """Typed rates with trimmed upper-case codes; positive rates only; load_id carried."""
+    return trusted_fx.select(
         F.col("date").try_cast("date").alias("rate_date"),
         normalize_code(F.col("base")).alias("base_currency"),
         normalize_code(F.col("quote")).alias("quote_currency"),
@@ -161,14 +155,16 @@ def clean_fx_rates(trusted_fx: DataFrame) -> DataFrame:
         "ingested_at",
         "load_id",
     ).filter(F.col("rate_to_usd").isNotNull() & (F.col("rate_to_usd") > 0))
-    kept = latest_per_key(
-        typed,
-        keys=["rate_date", "base_currency", "quote_currency"],
-        order=["ingested_at", "load_id", "rate_to_usd"],
-        columns=FX_COLUMNS + ["load_id"],
-    ).select(*FX_COLUMNS)
+
+
+def with_identity_rates(fx: DataFrame) -> DataFrame:
+    """Rates plus one base-to-base row at rate 1 per (date, base) that lacks one.
+
+    The identity row is stamped with the latest ingestion of that date and base. The group-by
+    has one group per date and base, so it is a small partial aggregate.
+    """
     identity = (
-        kept.groupBy("rate_date", "base_currency")
+        fx.groupBy("rate_date", "base_currency")
         .agg(
             F.max("ingested_at").alias("ingested_at"),
             F.bool_or(F.col("quote_currency") == F.col("base_currency")).alias("_has_identity"),
@@ -182,7 +178,18 @@ def clean_fx_rates(trusted_fx: DataFrame) -> DataFrame:
             "ingested_at",
         )
     )
-    return kept.unionByName(identity)
+    return fx.unionByName(identity)
+
+
+def clean_fx_rates(trusted_fx: DataFrame) -> DataFrame:
+    """One rate per (date, base, quote), newest ingestion winning, plus identity rows."""
+    kept = latest_per_key(
+        type_fx(trusted_fx),
+        keys=["rate_date", "base_currency", "quote_currency"],
+        order=["ingested_at", "load_id", "rate_to_usd"],
+        columns=FX_COLUMNS + ["load_id"],
+    ).select(*FX_COLUMNS)
+    return with_identity_rates(kept)
 
 
 def price_calendar(prices: DataFrame) -> DataFrame:
@@ -197,16 +204,13 @@ def currency_spine(fx: DataFrame, prices: DataFrame) -> DataFrame:
     days by an equi-join, so its size is days x pairs, neither of which grows with data volume.
     """
     cal = price_calendar(prices)
-    bounds = cal.agg(F.struct(F.min("rate_date").alias("lo"), F.max("rate_date").alias("hi"))).scalar()
-    lo, hi = bounds["lo"], bounds["hi"]
-    pairs = fx.select("base_currency", "quote_currency").distinct()
-    spine = pairs.select(
-        "base_currency", "quote_currency", F.explode(F.sequence(lo, hi)).alias("rate_date")
-    ).join(cal, "rate_date")
+    lo, hi = global_bounds(cal, "rate_date")
+    pairs = distinct_keys(fx, ["base_currency", "quote_currency"])
+    spine = date_spine(pairs, lo, hi, "rate_date").join(cal, "rate_date")
     published = fx.select(
         "rate_date", "base_currency", "quote_currency", F.col("rate_to_usd").alias("published_rate")
     )
-    return spine.join(published, ["rate_date", "base_currency", "quote_currency"], "left").select(
+    return align_to_spine(spine, published, ["rate_date", "base_currency", "quote_currency"]).select(
         "rate_date", "base_currency", "quote_currency", "published_rate"
     )
 
@@ -221,12 +225,10 @@ def filled_fx_rates(fx: DataFrame, prices: DataFrame) -> DataFrame:
     published = fx.join(cal, "rate_date", "left_semi").select(
         "rate_date", "base_currency", "quote_currency", F.col("rate_to_usd").alias("_published")
     )
-    hi = cal.agg(F.max("rate_date")).scalar()
+    hi = latest_value(cal, "rate_date")
     firsts = published.groupBy("base_currency", "quote_currency").agg(F.min("rate_date").alias("_first"))
-    spine = firsts.select(
-        "base_currency", "quote_currency", F.explode(F.sequence(F.col("_first"), hi)).alias("rate_date")
-    ).join(cal, "rate_date")
-    joined = spine.join(published, ["rate_date", "base_currency", "quote_currency"], "left")
+    spine = date_spine(firsts, "_first", hi, "rate_date").join(cal, "rate_date")
+    joined = align_to_spine(spine, published, ["rate_date", "base_currency", "quote_currency"])
     filled = forward_fill(joined, ["base_currency", "quote_currency"], "rate_date", "_published", "rate_to_usd")
     return filled.select(
         "rate_date",

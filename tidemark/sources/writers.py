@@ -51,6 +51,22 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
+def delete_insert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], partition: str) -> DataFrame:
+    """The rows of the partitions ``batch`` touches once stored rows with a key in ``batch`` are
+    replaced by the batch's rows.
+
+    Written with ``overwrite_partitions`` (after staging, when ``stored`` is read from the same
+    path), every other partition stays as it is, and applying the same batch again is a no-op.
+    """
+    touched = batch.select(partition).distinct()
+    kept = (
+        stored.join(touched, partition, "left_semi")
+        .join(batch.select(*keys), list(keys), "left_anti")
+        .select(*batch.columns)
+    )
+    return kept.unionByName(batch)
+
+
 def append_load(batch: DataFrame, path: str) -> None:
     """Append rows (already tagged with their load id) to a table."""
     batch.write.mode("append").parquet(path)
