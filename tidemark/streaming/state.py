@@ -6,6 +6,12 @@ batches, so the sink is exactly-once although Spark delivers batches at least on
 table is the greatest record per key over the log (an associative pick), so a batch costs in
 proportion to its own size, not to the size of the table.
 
+A log built with a ``reduce`` rule and ``compact_every`` also writes, after every
+``compact_every``-th batch, the reduced log up to that batch (``_compacted/upto=<next id>``).
+Reads start from the newest compaction, so a batch reads the reduced state and at most
+``compact_every`` batch folders, not the whole history. A replayed batch rebuilds its
+compaction from older compactions and batches only, so replays give the same state.
+
 ``VersionedTable`` keeps a whole small table per batch (``v-<id>``), for state that must shrink,
 such as rows held until their load completes.
 """
@@ -13,7 +19,7 @@ such as rows held until their load completes.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,26 +30,93 @@ from tidemark.sources.fs import committed, exists, list_dirs
 
 _PREFIX = "v-"
 BATCH = "batch"
+_UPTO = "upto="
+
+Reducer = Callable[[DataFrame], DataFrame]
+
+
+def latest_by_key(keys: Sequence[str], order: Sequence[str]) -> Reducer:
+    """Reduce a log to its greatest record per key by ``order``, later batches winning ties."""
+    return lambda log: latest_per_key(log, keys, list(order) + [BATCH])
+
+
+def newest_batch_rows(log: DataFrame, key: str) -> DataFrame:
+    """The rows of each key's newest batch (for logs where a batch restates a key whole).
+
+    The per-key maximum is a small partial aggregate joined back on the key, so a key with many
+    rows is never gathered into one window partition.
+    """
+    newest = log.groupBy(key).agg(F.max(BATCH).alias("_newest"))
+    return log.join(newest, key).filter(F.col(BATCH) == F.col("_newest")).drop("_newest")
+
+
+def newest_batch_by(key: str) -> Reducer:
+    return lambda log: newest_batch_rows(log, key)
 
 
 class BatchLog:
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        reduce: Reducer | None = None,
+        compact_every: int | None = None,
+    ):
         self.spark = spark
         self.root = root
         self.schema = schema
+        self.reduce = reduce
+        self.compact_every = compact_every if reduce is not None else None
+        self.with_batch = StructType(list(schema.fields) + [StructField(BATCH, LongType())])
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
             os.path.join(self.root, f"{BATCH}={batch_id}")
         )
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self._compact(batch_id + 1)
+
+    def _compacted_root(self) -> str:
+        # A name starting with "_" is skipped when Spark lists the batch folders below root.
+        return os.path.join(self.root, "_compacted")
+
+    def _compactions(self) -> list[int]:
+        root = self._compacted_root()
+        names = [n for n in list_dirs(self.spark, root) if n.startswith(_UPTO)]
+        return sorted(int(n[len(_UPTO):]) for n in names if committed(self.spark, os.path.join(root, n)))
+
+    def _compact(self, upto: int) -> None:
+        reduced = self.reduce(self._entries(before=upto, compactions_below=upto))
+        reduced.select(*self.with_batch.fieldNames()).write.mode("overwrite").parquet(
+            os.path.join(self._compacted_root(), f"{_UPTO}{upto}")
+        )
 
     def entries(self, before: int | None = None) -> DataFrame:
-        """Every logged row with its batch id (only batches before ``before`` when given)."""
-        with_batch = StructType(list(self.schema.fields) + [StructField(BATCH, LongType())])
+        """Logged rows with their batch id (only batches before ``before`` when given).
+
+        After a compaction the rows it replaced are gone: what remains reduces to the same state.
+        """
+        return self._entries(before, compactions_below=None)
+
+    def _entries(self, before: int | None, compactions_below: int | None) -> DataFrame:
+        usable = [
+            c
+            for c in self._compactions()
+            if (before is None or c <= before) and (compactions_below is None or c < compactions_below)
+        ]
+        start = usable[-1] if usable else None
         if not exists(self.spark, self.root):
-            return self.spark.createDataFrame([], with_batch)
-        df = self.spark.read.schema(with_batch).option("basePath", self.root).parquet(self.root)
-        return df if before is None else df.filter(F.col(BATCH) < before)
+            return self.spark.createDataFrame([], self.with_batch)
+        df = self.spark.read.schema(self.with_batch).option("basePath", self.root).parquet(self.root)
+        if before is not None:
+            df = df.filter(F.col(BATCH) < before)
+        if start is None:
+            return df
+        base = self.spark.read.schema(self.with_batch).parquet(
+            os.path.join(self._compacted_root(), f"{_UPTO}{start}")
+        )
+        return base.unionByName(df.filter(F.col(BATCH) >= start))
 
     def current(self, keys: Sequence[str], order: Sequence[str], before: int | None = None) -> DataFrame:
         """The greatest logged record per key by ``order`` (later batches win ties)."""
