@@ -20,6 +20,7 @@ def test_report_has_eighty_tests(spark, small_dir):
 
 
 def test_checks_fail_on_corrupted_input(spark):
+    # Rows with a repeated key, a NULL key and an unlisted value, made up for the test.
     df = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c")], "k int, v string")
     assert quality.check_not_null(df, "k").count() == 1
     assert quality.check_unique(df, ["k"]).first().occurrences == 2
