@@ -191,3 +191,16 @@ def test_results_ignore_input_partitioning(spark, small_dir):
     ), base.params)
     for name in ("daily_prices", "clean_fx_rates", "clean_snapshots", "market_overview"):
         assert rows_of(shuffled.table(name)) == rows_of(base.table(name)), name
+
+
+def test_drawdown_per_currency(spark):
+    days = [dt.date(2026, 1, d) for d in (1, 2, 3, 5)]
+    rows = [(d, c, Decimal(v) * m) for c, m in (("USD", 1), ("EUR", 2)) for d, v in zip(days, ("100", "120", "90", "130"))]
+    summary = spark.createDataFrame(rows, "price_date date, currency_code string, total_value_local decimal(38,14)")
+    from tidemark.plans.reports import portfolio_drawdown_by_currency
+
+    got = portfolio_drawdown_by_currency(summary).filter("currency_code = 'EUR'").collect()
+    assert [r.peak_value_local for r in got] == [Decimal(v) for v in (200, 240, 240, 260)]
+    assert [r.drawdown_pct for r in got] == [0.0, 0.0, -25.0, 0.0]
+    assert [r.peak_date for r in got] == [days[0], days[1], days[1], days[3]]
+    assert [r.days_since_peak for r in got] == [0, 0, 1, 0]

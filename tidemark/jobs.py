@@ -221,6 +221,11 @@ def portfolio_trajectory(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.portfolio_trajectory(_wh(spark, base_dir).portfolio_summary)
 
 
+def portfolio_drawdown_by_currency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running peak and drawdown of the portfolio value in every reporting currency."""
+    return reports.portfolio_drawdown_by_currency(_wh(spark, base_dir).portfolio_summary)
+
+
 def performance_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """USD returns, volatility, cap and volume per coin, by market-cap rank."""
     return reports.performance_matrix(_wh(spark, base_dir).coin_performance)

@@ -14,7 +14,7 @@ from tidemark.functions.numeric import round_double, round_scaled, round_to, saf
 from tidemark.operators.filters import at_latest, filter_reports
 from tidemark.operators.joins import attach_scalar, star_join
 from tidemark.operators.ordering import order_by_rank, order_report, top_k
-from tidemark.operators.series import drawdown_pct
+from tidemark.operators.series import drawdown_pct, running, running_max
 
 
 def executive_summary(summary: DataFrame) -> DataFrame:
@@ -75,6 +75,33 @@ def portfolio_trajectory(summary: DataFrame, currency: str = "USD") -> DataFrame
     ).orderBy(F.col("price_date").desc())
 
 
+def portfolio_drawdown_by_currency(summary: DataFrame) -> DataFrame:
+    """Per reporting currency and day: local value, running peak, drawdown and days since the peak.
+
+    Drawdown is measured in each currency's own terms, so a falling currency shows as a deeper
+    drawdown than in USD. One window per currency ordered by day: a partition holds one
+    currency's days, bounded by the calendar rather than by the number of lots.
+    """
+    value = F.col("total_value_local")
+    with_peak = summary.select(
+        "price_date",
+        "currency_code",
+        "total_value_local",
+        running_max("total_value_local", "currency_code", "price_date").alias("peak_value_local"),
+    )
+    at_peak = F.when(value == F.col("peak_value_local"), F.col("price_date"))
+    with_date = with_peak.withColumn("peak_date", F.max(at_peak).over(running("currency_code", "price_date")))
+    return with_date.select(
+        "price_date",
+        "currency_code",
+        "total_value_local",
+        "peak_value_local",
+        drawdown_pct(value, F.col("peak_value_local")).alias("drawdown_pct"),
+        "peak_date",
+        F.datediff(F.col("price_date"), F.col("peak_date")).alias("days_since_peak"),
+    ).orderBy(F.col("currency_code").asc_nulls_last(), F.col("price_date").asc())
+
+
 def performance_matrix(performance: DataFrame, currency: str = "USD") -> DataFrame:
     """Returns, volatility, cap in billions and volume in millions, by market-cap rank."""
     rows = filter_reports(performance, equals={"currency_code": currency})
