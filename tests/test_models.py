@@ -204,3 +204,12 @@ def test_drawdown_per_currency(spark):
     assert [r.drawdown_pct for r in got] == [0.0, 0.0, -25.0, 0.0]
     assert [r.peak_date for r in got] == [days[0], days[1], days[1], days[3]]
     assert [r.days_since_peak for r in got] == [0, 0, 1, 0]
+
+
+def test_currency_contribution_adds_up(spark, small_dir):
+    from tidemark import jobs
+
+    rows = jobs.currency_contribution(spark, small_dir).filter("prev_total_value_local is not null").collect()
+    assert rows
+    assert all(r.price_effect_local + r.fx_effect_local == r.value_change_local for r in rows)
+    assert all(r.fx_effect_local == 0 for r in rows if r.currency_code == "USD")

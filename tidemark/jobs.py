@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import latest_per_key
-from tidemark.plans import analytics, build, ingest, quality, reports
+from tidemark.plans import analytics, build, ingest, marts, quality, reports
 from tidemark.operators.filters import latest_value
 from tidemark.plans.silver import type_snapshots
 from tidemark.plans.params import DEFAULT, UTC
@@ -206,6 +206,12 @@ def portfolio_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- reports ----------------------------------------------------------------------------------
 
 
+def currency_contribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily change of the local portfolio value split into price and exchange-rate effects."""
+    wh = _wh(spark, base_dir)
+    return marts.currency_contribution(wh.lot_days, wh.fact_fx_daily, wh.dim_currency)
+
+
 def executive_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest-day portfolio headline per currency."""
     return reports.executive_summary(_wh(spark, base_dir).portfolio_summary)

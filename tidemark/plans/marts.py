@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.numeric import LOCAL, fx_rate, money, pct_change, position_value, to_local
+from tidemark.functions.numeric import (
+    LOCAL,
+    exact_difference,
+    fx_rate,
+    money,
+    pct_change,
+    position_value,
+    to_local,
+)
 from tidemark.operators.aggregates import (
     advance_decline,
     decimal_totals,
@@ -17,7 +25,13 @@ from tidemark.operators.aggregates import (
 )
 from tidemark.operators.filters import latest_value
 from tidemark.operators.joins import expand_holdings, fan_out_currencies, join_latest_rates, lookup_attributes
-from tidemark.operators.series import history_length, period_change, rolling_volatility, trailing_returns
+from tidemark.operators.series import (
+    history_length,
+    period_change,
+    previous,
+    rolling_volatility,
+    trailing_returns,
+)
 
 # --- coin performance -------------------------------------------------------------------------
 
@@ -329,3 +343,36 @@ def portfolio_summary(valued: DataFrame, fx_facts: DataFrame, currencies: DataFr
         change_pct.alias("day_over_day_change_pct"),
         "has_filled_rate",
     )
+
+
+def currency_contribution(valued: DataFrame, fx_facts: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Per day and reporting currency: the change of the local portfolio value since the
+    currency's previous priced day, split into what the coin prices did and what the rate did.
+
+    With V the day's USD total (sum of 6-place lot values) and r the 8-place rate,
+    ``V_t r_t - V_p r_p = (V_t - V_p) r_p + V_t (r_t - r_p)``: the price effect is valued at the
+    previous rate, the rate effect on today's holdings, and both are exact products, so they add
+    up to the change to the last digit. Lots bought that day count in the price effect. The sum
+    runs once per day in USD before the currency fan-out, as in the portfolio summary.
+    """
+    per_day = valued.groupBy("price_date").agg(F.sum("_value_m").alias("_v"))
+    joined = fan_out_currencies(per_day, _day_rates(fx_facts, currencies))
+    prev_v = previous("_v", "currency_code", "price_date")
+    prev_r = previous("_rate_r", "currency_code", "price_date")
+    with_prev = joined.select(
+        "price_date", "currency_code", "currency_name", "_v", "_rate_r", prev_v.alias("_pv"), prev_r.alias("_pr")
+    )
+    value = to_local(F.col("_v"), F.col("_rate_r"))
+    prev_value = to_local(F.col("_pv"), F.col("_pr"))
+    return with_prev.select(
+        "price_date",
+        "currency_code",
+        "currency_name",
+        value.alias("total_value_local"),
+        prev_value.alias("prev_total_value_local"),
+        exact_difference(value, prev_value, 14).alias("value_change_local"),
+        to_local(F.col("_v") - F.col("_pv"), F.col("_pr")).alias("price_effect_local"),
+        to_local(F.col("_v"), F.col("_rate_r") - F.col("_pr")).alias("fx_effect_local"),
+        F.col("_rate_r").alias("rounded_rate"),
+        F.col("_pr").alias("prev_rounded_rate"),
+    )
