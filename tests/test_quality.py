@@ -1,6 +1,7 @@
 """The 80 data tests pass or fail as the data says, and every check can fail."""
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -57,3 +58,23 @@ def test_violation_listings_have_rows_for_bad_data(spark, odd_dir):
     assert set(nulls.columns) == {"check_table", "check_column", "row_json"}
     rel = jobs.relationship_violations(spark, odd_dir)
     assert rel.filter(F.col("occurrences") <= 0).count() == 0
+
+
+def test_snapshot_price_drift(spark):
+    day = dt.date(2026, 3, 1)
+    t = dt.datetime(2026, 3, 4, 12)
+    snaps = spark.createDataFrame(
+        [("a", t - dt.timedelta(days=1), day, Decimal("90")), ("a", t, day + dt.timedelta(days=3), Decimal("110")),
+         ("b", t, day + dt.timedelta(days=3), Decimal("5")), ("c", t, day + dt.timedelta(days=3), Decimal("1"))],
+        "coin_id string, snapshot_ts timestamp, snapshot_date date, price_usd decimal(38,18)",
+    )
+    facts = spark.createDataFrame(
+        [("a", day, Decimal("100")), ("a", day - dt.timedelta(days=1), Decimal("50")), ("c", day, Decimal("0"))],
+        "coin_id string, price_date date, price_usd decimal(38,18)",
+    )
+    got = {r.coin_id: r for r in quality.snapshot_price_drift(snaps, facts).collect()}
+    assert (got["a"].snapshot_price_usd, got["a"].drift_pct, got["a"].days_since_last_price) == (
+        Decimal("110"), Decimal("10.000000"), 3,
+    )
+    assert got["b"].last_price_date is None and got["b"].drift_pct is None
+    assert got["c"].drift_pct is None and got["c"].days_since_last_price == 3

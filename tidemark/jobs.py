@@ -374,6 +374,12 @@ def snapshot_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.check_freshness(raw.market_snapshots, "ingested_at", DEFAULT.now, DEFAULT.freshness_hours)
 
 
+def snapshot_price_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest snapshot price of each coin against its last closed daily price."""
+    wh = _wh(spark, base_dir)
+    return quality.snapshot_price_drift(wh.clean_snapshots, wh.fact_price_daily)
+
+
 def holdings_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lots that cannot be valued: unknown coin or bought after the coin's last price."""
     wh = _wh(spark, base_dir)

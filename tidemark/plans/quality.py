@@ -16,8 +16,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.calendar import hours_between
-from tidemark.operators.joins import unmatched_keys
+from tidemark.functions.calendar import days_since, hours_between
+from tidemark.functions.numeric import pct_change
+from tidemark.operators.dedup import latest_per_key
+from tidemark.operators.joins import lookup_attributes, unmatched_keys
 from tidemark.plans.warehouse import LAYERS
 
 # Required (not-null) columns of each built table and of the lot table.
@@ -275,6 +277,31 @@ def check_holdings_coverage(lots: DataFrame, coins: DataFrame, facts: DataFrame)
     )
 
 
+def snapshot_price_drift(snapshots: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per coin: the newest snapshot price against the last closed daily price, in percent.
+
+    A large drift or many days since the last daily price points at a stale or diverging feed.
+    Both sides are one row per coin, picked by a partial max(struct) aggregate. Coins without
+    daily prices keep their row with NULL price fields.
+    """
+    newest = latest_per_key(
+        snapshots, ["coin_id"], ["snapshot_ts"], ["coin_id", "snapshot_ts", "snapshot_date", "price_usd"]
+    )
+    last = latest_per_key(facts, ["coin_id"], ["price_date"], ["coin_id", "price_date", "price_usd"]).select(
+        "coin_id", F.col("price_date").alias("last_price_date"), F.col("price_usd").alias("last_price_usd")
+    )
+    joined = lookup_attributes(newest, last, "coin_id", ["last_price_date", "last_price_usd"])
+    return joined.select(
+        "coin_id",
+        "snapshot_ts",
+        F.col("price_usd").alias("snapshot_price_usd"),
+        "last_price_date",
+        "last_price_usd",
+        pct_change(F.col("price_usd"), F.col("last_price_usd")).alias("drift_pct"),
+        days_since(F.col("snapshot_date"), F.col("last_price_date")).alias("days_since_last_price"),
+    )
+
+
 def layer_row_counts(tables: Callable[[str], DataFrame]) -> DataFrame:
     """Layer, name and exact row count of every built table."""
     parts = [
