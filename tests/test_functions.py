@@ -69,3 +69,13 @@ def test_risk_tiers(spark):
     assert one(spark, risk_tier(F.lit(0.0))) == "Neutral"
     assert one(spark, risk_tier(F.lit(-0.1))) == "Underperformer"
     assert one(spark, risk_tier(F.lit(None).cast("double"))) == "Underperformer"
+
+
+def test_scale_conf_sizes_partitions_from_input():
+    from tidemark.session import PARTITION_BYTES, scale_conf
+
+    big = scale_conf(100 * 1024**4, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // PARTITION_BYTES
+    small = scale_conf(1024, 16)
+    assert small["spark.sql.shuffle.partitions"] == "32"
+    assert small["spark.sql.files.maxPartitionBytes"] == str(PARTITION_BYTES)

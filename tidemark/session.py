@@ -7,6 +7,7 @@ a cluster session without it is refused, because a machine-local folder is not s
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 import uuid
@@ -22,6 +23,27 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target size of one shuffle partition and one file split; AQE coalesces smaller partitions.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Settings that size shuffles and scans for a cluster reading ``input_bytes`` of Parquet.
+
+    The initial shuffle partition count keeps every partition near 256 MB at the input's size
+    (and at least two waves of tasks), so the largest stage does not spill; AQE then coalesces
+    small partitions and splits skewed ones at runtime. File splits are 256 MB as well.
+    """
+    partitions = max(2 * total_cores, math.ceil(input_bytes / PARTITION_BYTES))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(PARTITION_BYTES),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "tidemark", **conf: str) -> SparkSession:
     """A session with UTC time, AQE and skew-join handling switched on."""
     builder = SparkSession.builder.appName(app_name)
