@@ -11,7 +11,7 @@ from tests.conftest import rows_of
 from tidemark.functions.calendar import parse_timestamps
 from tidemark.functions.numeric import round_scaled
 from tidemark.functions.text import normalize_text
-from tidemark.operators.aggregates import coverage_by_key, global_bounds, top_movers
+from tidemark.operators.aggregates import coverage_by_key, top_movers
 from tidemark.operators.filters import after_high_water, at_latest, filter_reports, lookback_slice
 from tidemark.operators.joins import date_spine, expand_holdings, join_latest_rates, unmatched_keys
 from tidemark.operators.ordering import order_by_rank, top_k
@@ -37,8 +37,7 @@ def test_expand_holdings_equals_range_join(spark):
     prices = [("x", D(2026, 1, d), Decimal(d)) for d in (1, 2, 3, 5)] + [("y", D(2026, 1, 4), Decimal("7"))]
     lots_df = spark.createDataFrame(lots, "holding_id string, coin_id string, acquired_date date")
     prices_df = spark.createDataFrame(prices, "coin_id string, price_date date, price_usd decimal(38,18)")
-    lo, hi = global_bounds(prices_df, "price_date")
-    got = rows_of(expand_holdings(lots_df, prices_df, lo, hi).select("holding_id", "coin_id", "acquired_date", "price_date", "price_usd"))
+    got = rows_of(expand_holdings(lots_df, prices_df).select("holding_id", "coin_id", "acquired_date", "price_date", "price_usd"))
     brute = sorted(
         ((h, c, a, d, p) for (h, c, a), (pc, d, p) in itertools.product(lots, prices) if c == pc and d >= a),
         key=repr,

@@ -30,8 +30,14 @@ def latest_value(df: DataFrame, col: str) -> Column:
 
 
 def at_latest(df: DataFrame, col: str, of: DataFrame | None = None) -> DataFrame:
-    """Rows of ``df`` at the greatest ``col`` of ``of`` (default ``df`` itself)."""
-    return df.filter(F.col(col) == latest_value(of if of is not None else df, col))
+    """Rows of ``df`` at the greatest ``col`` of ``of`` (default ``df`` itself).
+
+    A left-semi join with the one-row maximum, broadcast: a global aggregate has exactly one row.
+    Unlike a scalar subquery it stays in the same plan, so Spark reuses the exchanges the two
+    sides share instead of computing ``df`` twice.
+    """
+    latest = (of if of is not None else df).agg(F.max(col).alias(col))
+    return df.join(F.broadcast(latest), col, "left_semi")
 
 
 def lookback_start(target: DataFrame, col: str, days: int) -> Column:
