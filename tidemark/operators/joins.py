@@ -31,18 +31,18 @@ def align_to_spine(spine: DataFrame, values: DataFrame, keys: Sequence[str]) ->
     return spine.join(values, list(keys), "left")
 
 
-def expand_holdings(lots: DataFrame, prices: DataFrame) -> DataFrame:
+def expand_holdings(lots: DataFrame, prices: DataFrame, lo: Column, hi: Column) -> DataFrame:
     """Each lot on each priced day of its coin from its acquisition on.
 
     The range condition ``price_date >= acquired_date`` becomes an explode of each lot's days
-    between ``max(acquired_date, first priced day)`` and the coin's last priced day, and an
-    equi-join on (coin_id, price_date). The coin's price range is a per-coin aggregate joined on
-    coin_id (one row per coin, so AQE can broadcast it). A coin held by many lots is then spread
-    over its days instead of one join key, and lots without priced days vanish.
+    between ``max(acquired_date, lo)`` and ``hi`` (the priced range) and an equi-join on
+    (coin_id, price_date). A coin held by many lots is thereby spread over its days instead of
+    one join key, and lots without priced days vanish. The bounds are global scalars on
+    purpose: the explode then runs where the lots already are, before any shuffle, whereas
+    per-coin bounds joined on coin_id would gather a hot coin's whole expansion in one task.
     """
-    span = prices.groupBy("coin_id").agg(F.min("price_date").alias("_lo"), F.max("price_date").alias("_hi"))
-    bounded = lots.join(span, "coin_id").withColumn("_start", F.greatest(F.col("acquired_date"), F.col("_lo")))
-    expanded = date_spine(bounded.drop("_lo"), "_start", "_hi", "price_date")
+    start = F.greatest(F.col("acquired_date"), lo)
+    expanded = date_spine(lots.withColumn("_start", start), "_start", hi, "price_date")
     return expanded.join(prices, ["coin_id", "price_date"])
 
 

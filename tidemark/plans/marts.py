@@ -18,6 +18,7 @@ from tidemark.operators.aggregates import (
     advance_decline,
     decimal_totals,
     distinct_counts,
+    global_bounds,
     mean_return,
     median_return,
     top_movers,
@@ -183,15 +184,18 @@ def market_overview(facts: DataFrame, fx_facts: DataFrame, currencies: DataFrame
 def lot_days(lots: DataFrame, facts: DataFrame) -> DataFrame:
     """Each lot on each priced day of its coin since acquisition, valued in USD.
 
-    Lots are expanded over their coin's priced date range first and joined on (coin_id, price_date). A coin
+    Lots are expanded over the priced date range first and joined on (coin_id, price_date). A coin
     held by many lots is then spread over all its days instead of one join key, so a hot coin
     does not land in one task. Lots without priced days vanish. Everything that does not depend
     on the reporting currency (USD value, P&L, 6-place roundings) is computed here, once per lot
     and day, before the currency fan-out.
     """
+    lo, hi = global_bounds(facts, "price_date")
     priced = expand_holdings(
         lots.select("holding_id", "coin_id", "quantity", "acquired_date", "cost_basis_usd"),
         facts.select("coin_id", "price_date", "coin_key", "date_key", "price_usd", "daily_return_pct"),
+        lo,
+        hi,
     )
     valued = priced.withColumn("position_value_usd", position_value(F.col("quantity"), F.col("price_usd")))
     return valued.select(
