@@ -155,3 +155,29 @@ def test_coerce_decimals_through_text(spark):
     df = spark.createDataFrame([("78727",), ("2498.2",), ("x",)], "v string")
     got = [r.v for r in payloads.coerce_decimals(df, ["v"]).collect()]
     assert got == [Decimal("78727"), Decimal("2498.2"), None]
+
+
+def test_one_odd_market_element_costs_only_itself(spark):
+    body = '[{"id": "a", "market_cap_rank": 3.0, "total_volume": "1,234"}, 7, null, "x", [1], {"id": "b", "market_cap_rank": 2.5}]'
+    rows = payloads.parse_market_snapshots(responses(spark, [(1, "markets", "all", 200, body)])).collect()
+    assert [(r.id, r.market_cap_rank, r.total_volume) for r in rows] == [("a", 3, None), ("b", None, None)]
+
+
+def test_price_values_must_be_json_numbers_and_keep_their_digits(spark):
+    body = '{"prices": [[1, "12.5"], [2, true], [3, 1.23456789012345678e-1], [4, 2, 9], [5], ["6", 1]], "prices_note": {"a": 1}}'
+    rows = payloads.parse_price_history(responses(spark, [(1, "market_chart", "a", 200, body)])).collect()
+    assert {r.price_ts_ms: r.price_usd for r in rows} == {
+        1: None, 2: None, 3: Decimal("0.123456789012345678"), 4: Decimal(2), 5: None,
+    }
+
+
+def test_repeated_members_do_not_lose_a_price_history(spark):
+    body = '{"prices": [[1, 5]], "note": 1, "note": 2}'
+    assert payloads.parse_price_history(responses(spark, [(1, "market_chart", "a", 200, body)])).count() == 1
+
+
+def test_rate_arrays_with_other_elements_are_reported(spark):
+    mixed = '[{"date": "2026-12-11", "base": "USD", "quote": "EUR", "rate": 0.9}, 4]'
+    resp = responses(spark, [(1, "fx", "EUR", 200, "[1, 2]"), (2, "fx", "EUR", 200, mixed), (3, "fx", "EUR", 200, "[]")])
+    assert sorted(r.response_id for r in payloads.failed_fx_bodies(resp).collect()) == [1, 2]
+    assert payloads.parse_fx_rates(resp).count() == 1
