@@ -79,3 +79,13 @@ def test_scale_conf_sizes_partitions_from_input():
     small = scale_conf(1024, 16)
     assert small["spark.sql.shuffle.partitions"] == "32"
     assert small["spark.sql.files.maxPartitionBytes"] == str(PARTITION_BYTES)
+
+
+def test_products_stay_exact_for_large_rates_and_prices(spark):
+    row = spark.sql("select 1234.567891BD amount, 150000.12345678BD rate, 3.5BD qty, 2000000000.000001BD price").select(
+        to_local(F.col("amount"), F.col("rate")).alias("local"),
+        position_value(F.col("qty"), F.col("price")).alias("value"),
+        to_local(-F.col("amount"), F.col("rate")).alias("negative"),
+    ).first()
+    assert row.local == Decimal("1234.567891") * Decimal("150000.12345678") == -row.negative
+    assert row.value == Decimal("7000000000.0000035")

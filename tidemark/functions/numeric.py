@@ -1,15 +1,16 @@
 """Decimal rounding rules shared by every money, rate and percentage column.
 
 Spark rounds decimal casts half away from zero (HALF_UP), which is the rounding the warehouse
-promises. Products are computed on narrowed operands so that precision + precision + 1 stays at
-38 digits: Spark then keeps the full scale of 14 instead of silently dropping a digit.
+promises. A product keeps its full scale of 14 only while the operands' digits add up to 37 at most,
+so the second operand is split: the first is multiplied by its whole part and by its fraction, and
+the two exact products are added.
 
 Operand ranges that stay exact:
     money     decimal(24,6)  amounts below 1e18
-    fx rate   decimal(13,8)  rates below 1e5 quote units per USD
-    quantity  decimal(22,8)  quantities below 1e14
-    unit      decimal(15,6)  unit prices below 1e9
-Out-of-range values raise under ANSI mode instead of losing digits.
+    fx rate   decimal(21,8)  rates below 1e13 quote units per USD
+    quantity  decimal(24,8)  quantities below 1e16
+    unit      decimal(19,6)  unit prices below 1e13
+Values and products (1e23) beyond these raise under ANSI mode instead of losing digits.
 """
 
 from __future__ import annotations
@@ -23,9 +24,11 @@ LOCAL = DecimalType(38, 14)
 PCT = DecimalType(18, 6)
 
 _MONEY = DecimalType(24, 6)
-_RATE = DecimalType(13, 8)
-_QUANTITY = DecimalType(22, 8)
-_UNIT_PRICE = DecimalType(15, 6)
+_RATE = DecimalType(21, 8)
+_QUANTITY = DecimalType(24, 8)
+_UNIT_PRICE = DecimalType(19, 6)
+_WHOLE = DecimalType(13, 0)
+_TERM = DecimalType(37, 14)
 _WIDE6 = DecimalType(38, 6)
 
 
@@ -44,14 +47,21 @@ def quantity(c: Column) -> Column:
     return c.cast(_QUANTITY)
 
 
+def _exact_product(amount: Column, factor: Column, scale: int) -> Column:
+    """amount * factor at scale 14; ``scale`` is the factor's."""
+    whole = F.floor(factor).cast(_WHOLE)
+    part = (factor - whole).cast(DecimalType(scale, scale))
+    return ((amount * whole).cast(_TERM) + (amount * part).cast(_TERM)).cast(LOCAL)
+
+
 def to_local(amount: Column, rate: Column) -> Column:
     """Exact local amount: money(amount) * fx_rate(rate), scale 14."""
-    return (money(amount) * fx_rate(rate)).cast(LOCAL)
+    return _exact_product(money(amount), fx_rate(rate), 8)
 
 
 def position_value(qty: Column, price: Column) -> Column:
     """Exact position value: quantity(qty) * price rounded to 6 places, scale 14."""
-    return (quantity(qty) * price.cast(_UNIT_PRICE)).cast(LOCAL)
+    return _exact_product(quantity(qty), price.cast(_UNIT_PRICE), 6)
 
 
 def pct_change(new: Column, old: Column) -> Column:

@@ -277,9 +277,9 @@ def position_values(
     rate = F.col("_rate_r")
     return joined.select(
         *POSITION_COLUMNS[:18],
-        (F.col("_price_m") * rate).cast(LOCAL).alias("price_local"),
-        (F.col("_value_m") * rate).cast(LOCAL).alias("position_value_local"),
-        (F.col("_cost_m") * rate).cast(LOCAL).alias("cost_basis_local"),
+        to_local(F.col("_price_m"), rate).alias("price_local"),
+        to_local(F.col("_value_m"), rate).alias("position_value_local"),
+        to_local(F.col("_cost_m"), rate).alias("cost_basis_local"),
         "unrealized_pnl_usd",
         "unrealized_pnl_pct",
     )
