@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
 from tidemark import jobs
-from tidemark.plans import build
+from tidemark.plans import build, gold
 from tidemark.plans.warehouse import Warehouse
 from tidemark.session import new_work_dir
+from tidemark.sources.writers import stage
 
 
 def test_incremental_price_fact_equals_full_rebuild(spark, small_dir):
@@ -62,3 +63,21 @@ def test_interrupted_build_resumes_to_clean_tables(spark, small_dir):
     clean = build.build_tables(wh, new_work_dir(spark, "clean"))
     for name in ("daily_prices", "fact_price_daily", "portfolio_summary", "market_overview"):
         assert rows_of(resumed.table(name)) == rows_of(clean.table(name)), name
+
+
+def test_full_refresh_leaves_no_old_month_and_updates_start_from_an_empty_fact(spark, small_dir, tmp_path):
+    wh = Warehouse.from_dir(spark, small_dir)
+    path, prices = str(tmp_path / "fact"), stage(wh.daily_prices)
+    build.write_model(gold.fact_price_daily(prices), path, "fact_price_daily")
+    first = prices.agg(F.min("price_date")).first()[0]
+    build.write_model(gold.fact_price_daily(prices.filter(F.col("price_date") == first)), path, "fact_price_daily")
+    assert [r[0] for r in spark.read.parquet(path).select("price_date").distinct().collect()] == [first]
+
+    empty = str(tmp_path / "empty")
+    build.write_model(gold.fact_price_daily(prices.limit(0)), empty, "fact_price_daily")
+    updated = build.update_fact_price_daily(spark, empty, prices)
+    assert rows_of(updated) == rows_of(gold.fact_price_daily(prices))
+
+    snaps = str(tmp_path / "snaps")
+    build.write_model(wh.fact_snapshot.limit(0), snaps, "fact_snapshot")
+    assert build.update_fact_snapshot(spark, snaps, wh.fact_snapshot).count() == wh.fact_snapshot.count()

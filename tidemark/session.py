@@ -8,7 +8,6 @@ a cluster session without it is refused, because a machine-local folder is not s
 from __future__ import annotations
 
 import math
-import os
 import tempfile
 import uuid
 
@@ -73,15 +72,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def _app_folder(spark: SparkSession) -> str:
-    """Checkpoint dirs set through SparkContext get a per-application subfolder; strip the scheme."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return root
-
-
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
-    path = os.path.join(_app_folder(spark), "tidemark", f"{purpose}-{uuid.uuid4().hex[:12]}")
-    return path
+    return f"{checkpoint_root(spark)}/tidemark/{purpose}-{uuid.uuid4().hex[:12]}"
