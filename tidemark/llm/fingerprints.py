@@ -67,7 +67,10 @@ def fingerprint(text: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of common phrases, 0 to 1; 1 for two texts without phrases, NULL if either is NULL."""
+    """Estimated share of common phrases, 0 to 1; 1 for two texts without phrases, NULL if either is NULL.
+
+    Both must be columns of fingerprints, not ``fingerprint`` expressions.
+    """
     group = lambda text, i: F.substring(text, i * BIN_DIGITS + 1, BIN_DIGITS)
     bins = F.sequence(F.lit(0), F.lit(BINS - 1))
     used = F.size(F.filter(bins, lambda i: (group(a, i) != EMPTY_BIN) | (group(b, i) != EMPTY_BIN)))
