@@ -70,30 +70,43 @@ class SubwordClassifier:
         return float(1 / (1 + np.exp(-np.clip(self.bias + total / max(1, len(words)), -50, 50))))
 
 
-def _bags(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts' weighted subword buckets: text number, bucket, weight."""
-    known: dict[str, np.ndarray] = {}
-    rows, cols, weights = [], [], []
-    for row, text in enumerate(texts):
-        words = text_words(text)
-        for word, times in Counter(words).items():
-            if word not in known:
-                known[word] = np.array(subwords(word), dtype=np.int32)
-            bag = known[word]
-            rows.append(np.full(len(bag), row, dtype=np.int32))
-            cols.append(bag)
-            weights.append(np.full(len(bag), times / len(words) / len(bag), dtype=np.float32))
-    if not rows:
-        return np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32)
-    return np.concatenate(rows), np.concatenate(cols), np.concatenate(weights)
+class _Bags:
+    """Subword buckets of training texts, held for one text at a time."""
 
+    def __init__(self) -> None:
+        self._known: dict[str, np.ndarray] = {}
 
-def _salience(rows: np.ndarray, cols: np.ndarray, y: np.ndarray, size: int) -> np.ndarray:
-    """Log ratio of the class-1 texts that hold each subword to those expected if classes held it alike."""
-    pairs = np.unique(rows.astype(np.int64) * size + cols)
-    texts, parts = pairs // size, pairs % size
-    expected = np.bincount(parts, minlength=size) * y.mean()
-    return np.log((np.bincount(parts, y[texts], size) + PRIOR_TEXTS) / (expected + PRIOR_TEXTS))
+    def of(self, words: list[str]) -> list[np.ndarray]:
+        known = self._known
+        for word in words:
+            if word not in known:
+                known[word] = np.array(subwords(word), dtype=np.int32)
+        return [known[w] for w in words]
+
+    def salience(self, texts: Sequence[str | None], y: np.ndarray) -> np.ndarray:
+        """Log ratio of the class-1 texts that hold each subword to those expected if classes held it alike."""
+        held, positive = np.zeros(BUCKETS), np.zeros(BUCKETS)
+        for text, label in zip(texts, y, strict=True):
+            if words := list(set(text_words(text))):
+                parts = np.unique(np.concatenate(self.of(words)))
+                held[parts] += 1
+                positive[parts] += label
+        return np.log((positive + PRIOR_TEXTS) / (held * y.mean() + PRIOR_TEXTS))
+
+    def entries(self, texts: Sequence[str | None], place: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Text number, place and weight of every subword that has a place (0 or more)."""
+        found = [(np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0))]
+        for row, text in enumerate(texts):
+            counts = Counter(text_words(text))
+            if counts:
+                bags = self.of(list(counts))
+                sizes = np.array([len(b) for b in bags])
+                each = np.fromiter(counts.values(), np.float64, len(counts)) / counts.total() / sizes
+                at, weight = place[np.concatenate(bags)], np.repeat(each, sizes)
+                kept = at >= 0
+                found.append((np.full(kept.sum(), row, np.int32), at[kept], weight[kept]))
+        rows, cols, weights = (np.concatenate(x) for x in zip(*found, strict=True))
+        return rows, cols, weights
 
 
 def fit_classifier(texts: Sequence[str | None], labels: Sequence[int], steps: int = STEPS) -> SubwordClassifier:
@@ -106,16 +119,15 @@ def fit_classifier(texts: Sequence[str | None], labels: Sequence[int], steps: in
     y = np.asarray(labels, dtype=np.float64)
     embeddings = np.zeros((BUCKETS, DIMENSIONS))
     weights = np.random.default_rng(0).normal(0, 1, (DIMENSIONS, 2))
-    rows, cols, share = _bags(texts)
-    mixed = len(y) and y.min() != y.max()
-    salience = _salience(rows, cols, y, BUCKETS) if mixed else np.zeros(BUCKETS)
+    bags, mixed = _Bags(), len(y) and y.min() != y.max()
+    salience = bags.salience(texts, y) if mixed else np.zeros(BUCKETS)
     used = np.flatnonzero(np.abs(salience) >= LEAST_SALIENCE)
     if not len(used):
         return SubwordClassifier(embeddings, weights, 50.0 if len(y) and y.mean() > 0.5 else -50.0)
     place = np.full(BUCKETS, -1)
     place[used] = np.arange(len(used))
-    rows, cols, share = (x[place[cols] >= 0] for x in (rows, cols, share))
-    cols, salience = place[cols], salience[used]
+    rows, cols, share = bags.entries(texts, place)
+    salience = salience[used]
     first = np.bincount(rows, share * salience[cols], len(y))
     scale = np.abs(salience) / max(1e-9, first[y == 1].mean() - first[y == 0].mean())
     share = share * scale[cols]
