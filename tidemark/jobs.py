@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import latest_per_key
-from tidemark.plans import analytics, build, ingest, marts, quality, reports
+from tidemark.plans import analytics, build, ingest, marts, quality, reports, views
 from tidemark.operators.filters import latest_value
 from tidemark.plans.silver import type_snapshots
 from tidemark.plans.params import DEFAULT, UTC
@@ -396,6 +396,11 @@ def layer_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.layer_row_counts(_wh(spark, base_dir).table)
 
 
+def query_built_tables(spark: SparkSession, base_dir: str, statement: str = views.BEST_30_DAY_RETURNS) -> DataFrame:
+    """Any SQL statement over the built tables; by default USD returns per coin, best 30 days first."""
+    return views.query_tables(spark, _wh(spark, base_dir), statement)
+
+
 # --- ingest -----------------------------------------------------------------------------------
 
 
