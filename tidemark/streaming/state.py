@@ -1,19 +1,21 @@
 """State of foreachBatch jobs: batch logs and small versioned tables.
 
-``BatchLog`` keeps what each micro-batch produced in its own folder (``batch=<id>``). A batch that
+``BatchLog`` keeps what each micro-batch produced in its own folder (``batch=<number>``). A batch that
 is replayed after a failure or a restart overwrites its own folder and reads only earlier
 batches, so the sink is exactly-once although Spark delivers batches at least once. The current
 table is the greatest record per key over the log (an associative pick), so a batch costs in
 proportion to its own size, not to the size of the table.
 
 A log built with a ``reduce`` rule and ``compact_every`` also writes, after every
-``compact_every``-th batch, the reduced log up to that batch (``_compacted/upto=<next id>``).
+``compact_every``-th batch, the reduced log up to that batch (``_compacted/upto=<next number>``).
 Reads start from the newest compaction, so a batch reads the reduced state and at most
 ``compact_every`` batch folders, not the whole history. A replayed batch rebuilds its
 compaction from older compactions and batches only, so replays give the same state.
 
-``VersionedTable`` keeps a whole small table per batch (``v-<id>``), for state that must shrink,
-such as rows held until their load completes.
+Passes are numbered so that every write has its own, rising number: micro-batch ``k`` writes as
+``k * PASSES``, and extra passes between two micro-batches take the numbers in between.
+
+``HeldRows`` keeps the rows that wait for their load to complete.
 """
 
 from __future__ import annotations
@@ -27,9 +29,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.operators.dedup import latest_per_key
 from tidemark.sources.fs import committed, exists, list_dirs
+from tidemark.sources.writers import write_table
 
-_PREFIX = "v-"
 BATCH = "batch"
+# Numbers from one micro-batch to the next.
+PASSES = 1 << 20
 _UPTO = "upto="
 
 Reducer = Callable[[DataFrame], DataFrame]
@@ -70,12 +74,13 @@ class BatchLog:
         self.compact_every = compact_every if reduce is not None else None
         self.with_batch = StructType(list(schema.fields) + [StructField(BATCH, LongType())])
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            os.path.join(self.root, f"{BATCH}={batch_id}")
-        )
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self._compact(batch_id + 1)
+    def write(self, df: DataFrame, number: int, partition_by: Sequence[str] = ()) -> None:
+        """Write what pass ``number`` produced, in place of what an earlier try of it left."""
+        path = os.path.join(self.root, f"{BATCH}={number}")
+        write_table(df.select(*self.schema.fieldNames()), path, partition_by)
+        batch, extra = divmod(number, PASSES)
+        if self.compact_every and not extra and (batch + 1) % self.compact_every == 0:
+            self._compact(number + 1)
 
     def _compacted_root(self) -> str:
         # A name starting with "_" is skipped when Spark lists the batch folders below root.
@@ -124,30 +129,31 @@ class BatchLog:
         return picked.select(*self.schema.fieldNames())
 
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
-        self.spark = spark
-        self.root = root
-        self.schema = schema
-
-    def versions(self) -> list[int]:
-        names = [n for n in list_dirs(self.spark, self.root) if n.startswith(_PREFIX)]
-        return sorted(
-            int(name[len(_PREFIX):]) for name in names if committed(self.spark, os.path.join(self.root, name))
-        )
+class HeldRows:
+    """Raw rows of loads that haven't completed, stored once, by load, until the load completes."""
 
-    def latest(self, before: int | None = None) -> DataFrame:
-        """Newest committed version (older than ``before`` when given); empty if none."""
-        versions = [v for v in self.versions() if before is None or v < before]
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        path = os.path.join(self.root, f"{_PREFIX}{versions[-1]:020d}")
-        return self.spark.read.schema(self.schema).parquet(path)
-
-    def commit(self, df: DataFrame, version: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            os.path.join(self.root, f"{_PREFIX}{version:020d}")
-        )
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.rows = BatchLog(spark, os.path.join(root, "rows"), schema)
+        self.released = BatchLog(spark, os.path.join(root, "released"), StructType([schema["load_id"]]))
+
+    def hold(self, waiting: DataFrame, number: int) -> None:
+        self.rows.write(waiting, number, ["load_id"])
+
+    def due(self, completed: DataFrame, number: int) -> DataFrame:
+        """Rows held before pass ``number`` whose load is in ``completed`` and wasn't released before."""
+        released = self.released.entries(before=number).select("load_id")
+        free = completed.select("load_id").join(released, "load_id", "left_anti")
+        return self.rows.entries(before=number).join(free, "load_id", "left_semi").select(*self.rows.schema.fieldNames())
+
+    def release(self, due: DataFrame, number: int) -> None:
+        """Mark the loads of ``due`` as passed on; written last, it also marks the pass as finished."""
+        self.released.write(due.select("load_id").distinct(), number)
+
+    def next_extra_pass(self) -> int:
+        """The number after the last finished pass; an interrupted extra pass gets its number again."""
+        names = list_dirs(self.released.spark, self.released.root)
+        done = [n for n in names if n.startswith(f"{BATCH}=") and committed(self.released.spark, os.path.join(self.released.root, n))]
+        return max((int(n.split("=")[1]) for n in done), default=-1) + 1
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, schema: StructType) -> DataFrame:
