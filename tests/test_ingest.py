@@ -1,14 +1,20 @@
 """Payload parsing, response classification, merges and refresh windows."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests import builders as b
 from tests.conftest import rows_of
-from tidemark.plans import ingest
+from tidemark.plans import bronze, ingest
+from tidemark.session import new_work_dir
 from tidemark.sources import payloads
+from tidemark.sources.fs import list_dirs
 from tidemark.sources.raw import FEED_RESPONSES, SNAPSHOT_DECIMALS, read_table
+from tidemark.sources.writers import current_table, replace_table
 
 T = dt.datetime(2026, 12, 12, 21, tzinfo=dt.timezone.utc)
 
@@ -181,3 +187,65 @@ def test_rate_arrays_with_other_elements_are_reported(spark):
     resp = responses(spark, [(1, "fx", "EUR", 200, "[1, 2]"), (2, "fx", "EUR", 200, mixed), (3, "fx", "EUR", 200, "[]")])
     assert sorted(r.response_id for r in payloads.failed_fx_bodies(resp).collect()) == [1, 2]
     assert payloads.parse_fx_rates(resp).count() == 1
+
+
+JANUARY, MARCH = dt.date(2026, 1, 5), dt.date(2026, 3, 5)
+
+
+def _landing(spark):
+    """Stored points of two months, an empty ledger, and a response that restates the March point under an older stamp."""
+    root = new_work_dir(spark, "landing-test")
+    history, ledger = os.path.join(root, "history"), os.path.join(root, "ledger")
+    ingest.store_history(b.chart(spark, [("a", JANUARY, 1, "L0", 0), ("a", MARCH, 2, "L0", 10**5)]), history)
+    b.ledger(spark, [("L0", 0)]).write.parquet(ledger)
+    body = f'{{"prices": [[{b.ms(MARCH)}, 7], [{b.ms(MARCH, 1)}, 8]]}}'
+    return responses(spark, [(1, "market_chart", "a", 200, body)]).withColumn("ingested_at", F.lit(b.ts(1))), history, ledger
+
+
+def _files(path, month):
+    folder = os.path.join(path.removeprefix("file:"), f"{ingest.HISTORY_MONTH}={month}")
+    return sorted(f for f in os.listdir(folder) if f.startswith("part"))
+
+
+def test_incoming_prices_win_and_other_months_stay_unwritten(spark):
+    resp, history, ledger = _landing(spark)
+    january, march = _files(history, "2026-01"), _files(history, "2026-03")
+    ingest.land_price_history(spark, resp, history, ledger, spark.read.parquet(ledger))
+    prices = {r.price_ts_ms: r.price_usd for r in ingest.stored_history(spark, history).collect()}
+    assert prices == {b.ms(JANUARY): 1, b.ms(MARCH): 7, b.ms(MARCH, 1): 8}
+    assert _files(history, "2026-01") == january and _files(history, "2026-03") != march
+
+
+def test_a_stop_before_the_ledger_leaves_the_load_untrusted_until_a_rerun(spark, monkeypatch):
+    resp, history, ledger = _landing(spark)
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    def trusted():
+        loads = bronze.completed_loads(spark.read.parquet(ledger))
+        return bronze.trusted_rows(ingest.stored_history(spark, history), loads).count()
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "record_loads", stopped)
+        with pytest.raises(RuntimeError):
+            ingest.land_price_history(spark, resp, history, ledger, spark.read.parquet(ledger))
+    assert trusted() == 1
+    ingest.land_price_history(spark, resp, history, ledger, spark.read.parquet(ledger))
+    assert trusted() == 3 == ingest.stored_history(spark, history).count()
+
+
+def test_replacing_a_table_survives_a_stop_half_way(spark):
+    path = new_work_dir(spark, "replace-test")
+    replace_table(spark.range(3), path)
+
+    def fail(_):
+        raise ValueError("stopped")
+
+    broken = spark.range(2).select(F.udf(fail, "long")("id").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(broken, path)
+    stored = current_table(spark, path, spark.range(1).schema)
+    assert stored.count() == 3
+    assert replace_table(stored.filter("id > 0"), path).count() == 2
+    assert len(list_dirs(spark, path)) >= 2

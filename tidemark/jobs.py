@@ -428,9 +428,10 @@ def ingest_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
     raw, root = _landing(spark, base_dir)
     ledger_path = os.path.join(root, "load_ledger")
     raw.load_ledger.write.parquet(ledger_path)
+    history_path = os.path.join(root, "chart_points")
+    ingest.store_history(raw.chart_points, history_path)
     return ingest.land_price_history(
-        spark, raw.feed_responses, raw.chart_points, os.path.join(root, "chart_points"), ledger_path,
-        spark.read.parquet(ledger_path),
+        spark, raw.feed_responses, history_path, ledger_path, spark.read.parquet(ledger_path)
     )
 
 

@@ -1,10 +1,10 @@
 """Table writers: append a load, merge by key, replace a table, rewrite touched partitions.
 
-Parquet has no transactional MERGE, so merges are expressed as DataFrame plans and every rewrite
-of a table that is also being read is staged first: the merged result is written to a new folder,
-and the target is then overwritten from that staged copy. Partitioned facts are rewritten with
-dynamic partition overwrite, touching only the partitions that changed. A job retried after a
-lost executor recomputes the same plan, and Spark's commit protocol keeps the target whole.
+Parquet has no transactional MERGE, so merges are expressed as DataFrame plans. A table that is
+replaced whole is written as a new version next to the old one, which readers keep until the new
+one is complete. Large tables are partitioned and merged by dynamic partition overwrite from a
+staged copy, touching only the partitions that changed. A job retried after a lost executor
+recomputes the same plan, and Spark's commit protocol keeps the target whole.
 """
 
 from __future__ import annotations
@@ -13,9 +13,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.operators.dedup import latest_per_key
 from tidemark.session import new_work_dir
+from tidemark.sources.fs import committed, list_dirs
+
+VERSION = "version-"
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
@@ -25,12 +29,20 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     writer.parquet(path)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Full refresh: stage the new contents, then replace every row of the table at ``path``."""
-    spark = df.sparkSession
-    staged = stage(df)
-    write_table(staged, path, partition_by, mode="overwrite")
-    return spark.read.parquet(path)
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Full refresh: write every row of ``df`` as the next version of the table at ``path``.
+
+    ``df`` may read the current version. A write that stops half-way leaves that version in place.
+    """
+    versions = [int(name.removeprefix(VERSION)) for name in list_dirs(df.sparkSession, path) if name.startswith(VERSION)]
+    write_table(df, f"{path}/{VERSION}{max(versions, default=0) + 1:08d}", mode="errorifexists")
+    return current_table(df.sparkSession, path, df.schema)
+
+
+def current_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The newest complete version of a table written by ``replace_table``; empty if there is none."""
+    versions = sorted(name for name in list_dirs(spark, path) if name.startswith(VERSION) and committed(spark, f"{path}/{name}"))
+    return spark.read.schema(schema).parquet(f"{path}/{versions[-1]}") if versions else spark.createDataFrame([], schema)
 
 
 def stage(df: DataFrame, purpose: str = "staged") -> DataFrame:
@@ -78,14 +90,24 @@ def merge_by_key(
     keys: Sequence[str],
     order: Sequence[str],
 ) -> DataFrame:
-    """Upsert: one row per key, the greatest by ``order`` winning (NULL lowest).
+    """Upsert: one row per key. A row of ``batch`` replaces the stored one; within ``batch``, and
+    among stored rows, the greatest by ``order`` wins (NULL lowest).
 
-    With a newest-first ordering (ingestion time, then load id) the incoming row wins against
-    stored rows, merging is idempotent, and merging loads one at a time or all at once gives the
-    same table.
+    Merging the same batch again changes nothing.
     """
     columns = target.columns
-    return latest_per_key(target.unionByName(batch.select(*columns)), keys, order, columns)
+    rows = target.withColumn("_incoming", F.lit(False)).unionByName(
+        batch.select(*columns).withColumn("_incoming", F.lit(True))
+    )
+    return latest_per_key(rows, keys, ["_incoming", *order], columns)
+
+
+def merge_partitions(path: str, batch: DataFrame, keys: Sequence[str], order: Sequence[str], partition: str) -> None:
+    """``merge_by_key`` into the partitioned table at ``path``, reading and rewriting only the
+    partitions that ``batch`` touches. ``keys`` must decide the partition."""
+    stored = batch.sparkSession.read.schema(batch.schema).parquet(path)
+    touched = stored.join(batch.select(partition).distinct(), partition, "left_semi")
+    overwrite_partitions(stage(merge_by_key(touched, batch, keys, order), "merged"), path, [partition])
 
 
 def record_loads(spark: SparkSession, ledger_path: str, loads: DataFrame) -> None:
