@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tests import builders as b
+from tidemark.plans import reports
 from tidemark.plans.params import RunParams
 from tidemark.plans.warehouse import Warehouse
 
@@ -213,3 +214,21 @@ def test_currency_contribution_adds_up(spark, small_dir):
     assert rows
     assert all(r.price_effect_local + r.fx_effect_local == r.value_change_local for r in rows)
     assert all(r.fx_effect_local == 0 for r in rows if r.currency_code == "USD")
+
+
+def test_last_days_and_repeated_lot_ids(spark):
+    """Coin b is held but has no price on the last day; the last day of all belongs to a coin nobody holds."""
+    days = [D(2026, 1, n) for n in range(1, 6)]
+    chart = b.chart(spark, [("a", day, 10 + i, "L1", 0) for i, day in enumerate(days[:4])]
+                    + [("b", days[2], 5, "L1", 0), ("c", days[4], 1, "L1", 0)])
+    quotes = b.fx(spark, [(days[0], "EUR", 0.5, "L1", 0)])
+    lots = b.holdings(spark, [(1, "a", 1, days[0], 5), (1, "a", 2, days[0], 5), (2, "a", 1, days[1], 5), (3, "b", 1, days[0], 1)])
+    w = wh(b.raw(spark, b.ledger(spark, [("L1", 0)]), chart, quotes, None, lots))
+    counts = {r.price_date: r.holdings_count for r in w.portfolio_summary.filter("currency_code = 'EUR'").collect()}
+    assert counts == {days[0]: 1, days[1]: 2, days[2]: 3, days[3]: 2}
+    recent = w.on_last_days(2)
+    assert {r.price_date for r in recent.portfolio_summary.collect()} == {days[2], days[3]}
+    for report in (reports.executive_summary, reports.portfolio_brief):
+        assert report(recent.portfolio_summary).collect() == report(w.portfolio_summary).collect()
+    one = w.on_last_days(1)
+    assert reports.asset_allocation(one.position_values).collect() == reports.asset_allocation(w.position_values).collect()

@@ -29,11 +29,8 @@ def wh(request, spark, small_dir, odd_dir):
 
 
 def test_every_grain_is_unique(wh):
-    warehouse, sample = wh
+    warehouse, _ = wh
     for name, keys in GRAINS.items():
-        if sample == "odd" and name == "position_values":
-            # The odd sample repeats holding ids on purpose; their lots are kept, not merged.
-            continue
         assert check_unique(warehouse.table(name), keys).count() == 0, name
 
 

@@ -214,12 +214,12 @@ def currency_contribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def executive_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest-day portfolio headline per currency."""
-    return reports.executive_summary(_wh(spark, base_dir).portfolio_summary)
+    return reports.executive_summary(_wh(spark, base_dir).on_last_days(2).portfolio_summary)
 
 
 def asset_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest-day USD lots with each lot's share of the portfolio."""
-    return reports.asset_allocation(_wh(spark, base_dir).position_values)
+    return reports.asset_allocation(_wh(spark, base_dir).on_last_days(1).position_values)
 
 
 def portfolio_trajectory(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -249,7 +249,7 @@ def market_breadth(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fx_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest valuation and rate in every currency, base first."""
-    wh = _wh(spark, base_dir)
+    wh = _wh(spark, base_dir).on_last_days(1)
     return reports.fx_sensitivity(wh.portfolio_summary, wh.dim_currency, wh.fact_fx_daily)
 
 
@@ -261,7 +261,7 @@ def liquidity_spread(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def portfolio_brief(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest value, P&L percent and lot count per currency."""
-    return reports.portfolio_brief(_wh(spark, base_dir).portfolio_summary)
+    return reports.portfolio_brief(_wh(spark, base_dir).on_last_days(1).portfolio_summary)
 
 
 def performance_brief(spark: SparkSession, base_dir: str) -> DataFrame:

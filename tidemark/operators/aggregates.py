@@ -66,9 +66,9 @@ def distinct_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols).distinct()
 
 
-def distinct_counts(col: str) -> Column:
+def distinct_counts(col: Column | str) -> Column:
     """Number of distinct non-NULL values of ``col`` in the group."""
-    return F.count_distinct(F.col(col))
+    return F.count_distinct(col)
 
 
 def decimal_totals(columns: Mapping[str, str]) -> list[Column]:

@@ -25,6 +25,7 @@ from tidemark.operators.aggregates import (
 )
 from tidemark.operators.filters import latest_value
 from tidemark.operators.joins import expand_holdings, fan_out_currencies, join_latest_rates, lookup_attributes
+from tidemark.operators.ordering import top_k
 from tidemark.operators.series import (
     history_length,
     period_change,
@@ -181,6 +182,23 @@ def market_overview(facts: DataFrame, fx_facts: DataFrame, currencies: DataFrame
 # --- portfolio --------------------------------------------------------------------------------
 
 
+LABELS = ["symbol", "coin_name"]
+
+
+def label_lots(lots: DataFrame, coins: DataFrame) -> DataFrame:
+    """Lots with their coin's symbol and name, looked up before lots are expanded over days."""
+    return lookup_attributes(lots, coins, "coin_id", ["symbol", F.col("name").alias("coin_name")])
+
+
+def last_valued_days(lots: DataFrame, facts: DataFrame, fx_facts: DataFrame, n: int) -> DataFrame:
+    """The last ``n`` days on which a held coin has a price and rates exist, found without valuing any lot."""
+    first = lots.groupBy("coin_id").agg(F.min(F.coalesce("acquired_date", F.lit("0001-01-01").cast("date"))).alias("_first"))
+    held = facts.select("coin_id", "price_date").join(first, "coin_id").filter(F.col("price_date") >= F.col("_first"))
+    rated = fx_facts.select(F.col("rate_date").alias("price_date")).distinct()
+    days = held.select("price_date").distinct().join(rated, "price_date", "left_semi")
+    return top_k(days, n, F.col("price_date").desc())
+
+
 def lot_days(lots: DataFrame, facts: DataFrame) -> DataFrame:
     """Each lot on each priced day of its coin since acquisition, valued in USD.
 
@@ -188,11 +206,15 @@ def lot_days(lots: DataFrame, facts: DataFrame) -> DataFrame:
     held by many lots is then spread over all its days instead of one join key, so a hot coin
     does not land in one task. Lots without priced days vanish. Everything that does not depend
     on the reporting currency (USD value, P&L, 6-place roundings) is computed here, once per lot
-    and day, before the currency fan-out.
+    and day, before the currency fan-out. ``_repeated`` marks lots whose id other lots share.
     """
     lo, hi = global_bounds(facts, "price_date")
+    labels = [c for c in LABELS if c in lots.columns]
+    shared_id = F.count("holding_id").over(Window.partitionBy("holding_id")) > 1
     priced = expand_holdings(
-        lots.select("holding_id", "coin_id", "quantity", "acquired_date", "cost_basis_usd"),
+        lots.select(
+            "holding_id", "coin_id", "quantity", "acquired_date", "cost_basis_usd", *labels, shared_id.alias("_repeated")
+        ),
         facts.select("coin_id", "price_date", "coin_key", "date_key", "price_usd", "daily_return_pct"),
         lo,
         hi,
@@ -215,6 +237,8 @@ def lot_days(lots: DataFrame, facts: DataFrame) -> DataFrame:
         money(F.col("price_usd")).alias("_price_m"),
         money(F.col("position_value_usd")).alias("_value_m"),
         money(F.col("cost_basis_usd")).alias("_cost_m"),
+        "_repeated",
+        *labels,
     )
 
 
@@ -250,7 +274,7 @@ POSITION_COLUMNS = [
 ]
 
 
-def _day_rates(fx_facts: DataFrame, currencies: DataFrame) -> DataFrame:
+def day_rates(fx_facts: DataFrame, currencies: DataFrame) -> DataFrame:
     """Rates per priced day and reporting currency with names and the 8-place rounded rate."""
     rates = fx_facts.select(
         F.col("rate_date").alias("price_date"),
@@ -263,17 +287,14 @@ def _day_rates(fx_facts: DataFrame, currencies: DataFrame) -> DataFrame:
     return lookup_attributes(rates, currencies, "currency_code", ["currency_name"])
 
 
-def position_values(
-    valued: DataFrame, fx_facts: DataFrame, coins: DataFrame, currencies: DataFrame
-) -> DataFrame:
+def position_values(valued: DataFrame, rates: DataFrame) -> DataFrame:
     """Every lot on every priced day since acquisition in every reporting currency of that day.
 
-    Cost is converted at the valuation day's rate, so the P&L percent is the same in every
-    currency. Coin labels are looked up before the fan-out and currency labels on the rates
-    side; both lookups keep every row. After the fan-out only the three local products remain.
+    ``valued`` holds the days of labelled lots, ``rates`` those of ``day_rates``. Cost is converted
+    at the valuation day's rate, so the P&L percent is the same in every currency. After the
+    fan-out only the three local products remain.
     """
-    labelled = lookup_attributes(valued, coins, "coin_id", ["symbol", F.col("name").alias("coin_name")])
-    joined = fan_out_currencies(labelled, _day_rates(fx_facts, currencies))
+    joined = fan_out_currencies(valued, rates)
     rate = F.col("_rate_r")
     return joined.select(
         *POSITION_COLUMNS[:18],
@@ -291,17 +312,19 @@ def portfolio_summary(valued: DataFrame, fx_facts: DataFrame, currencies: DataFr
     Totals are aggregated once per day in USD and then converted: the local total of a day is
     the rate times the sum of the 6-place USD amounts, which equals the sum of the per-lot local
     amounts exactly. The heavy lots x days aggregation therefore never fans out to currencies.
-    New lots count as gains in the daily change.
+    New lots count as gains in the daily change. Only ids that several lots share are counted as
+    distinct values; all others are counted before the shuffle.
     """
+    repeated_id = F.when(F.col("_repeated"), F.col("holding_id"))
     per_day = valued.groupBy("price_date", "date_key").agg(
-        distinct_counts("holding_id").alias("holdings_count"),
+        (F.count(F.when(~F.col("_repeated"), F.col("holding_id"))) + distinct_counts(repeated_id)).alias("holdings_count"),
         F.sum("position_value_usd").alias("total_value_usd"),
         F.sum("_value_m").alias("_value_m"),
         F.sum("cost_basis_usd").alias("total_cost_basis_usd"),
         F.sum("_cost_m").alias("_cost_m"),
         F.sum("unrealized_pnl_usd").alias("total_unrealized_pnl_usd"),
     )
-    joined = fan_out_currencies(per_day, _day_rates(fx_facts, currencies))
+    joined = fan_out_currencies(per_day, day_rates(fx_facts, currencies))
     rate = F.col("rate_to_usd")
     value_local = to_local(F.col("_value_m"), rate)
     cost_local = to_local(F.col("_cost_m"), rate)
@@ -356,7 +379,7 @@ def currency_contribution(valued: DataFrame, fx_facts: DataFrame, currencies: Da
     runs once per day in USD before the currency fan-out, as in the portfolio summary.
     """
     per_day = valued.groupBy("price_date").agg(F.sum("_value_m").alias("_v"))
-    joined = fan_out_currencies(per_day, _day_rates(fx_facts, currencies))
+    joined = fan_out_currencies(per_day, day_rates(fx_facts, currencies))
     prev_v = previous("_v", "currency_code", "price_date")
     prev_r = previous("_rate_r", "currency_code", "price_date")
     with_prev = joined.select(

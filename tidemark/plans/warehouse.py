@@ -12,11 +12,13 @@ import dataclasses
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.plans import bronze, gold, marts, silver
 from tidemark.plans.params import DEFAULT, RunParams
 from tidemark.sources.holdings import type_holdings
 from tidemark.sources.raw import RawTables
+from tidemark.sources.writers import stage
 
 # Layers of the built tables, in build order.
 LAYERS = {
@@ -166,13 +168,39 @@ class Warehouse:
     def market_overview(self) -> DataFrame:
         return marts.market_overview(self.fact_price_daily, self.fact_fx_daily, self.dim_currency)
 
+    @cached_property
+    def valued_prices(self) -> DataFrame:
+        """Prices of the days on which lots are valued: all, unless ``on_last_days`` chose fewer."""
+        return self.fact_price_daily
+
+    def on_last_days(self, n: int) -> "Warehouse":
+        """The same tables, with lots valued on the last ``n`` valued days only.
+
+        The days are looked up first, so that the filter on them reaches the scan of the prices.
+        """
+        days = marts.last_valued_days(self.holdings, self.fact_price_daily, self.fact_fx_daily, n).collect()
+        recent = self.fact_price_daily.filter(F.col("price_date").isin([r.price_date for r in days]))
+        kept = {name: self.table(name) for name in ("holdings", "fact_price_daily", "fact_fx_daily", "dim_coin", "dim_currency")}
+        few = {"valued_prices": recent, "day_rates": self._day_rates()}
+        return Warehouse(self.raw, self.params, overrides=kept | few)
+
+    def _day_rates(self) -> DataFrame:
+        return marts.day_rates(self.fact_fx_daily, self.dim_currency)
+
+    @cached_property
+    def day_rates(self) -> DataFrame:
+        """Rates per day and currency, written first: knowing their size, Spark broadcasts them if
+        they are small and never shuffles lots x days for them."""
+        return stage(self._day_rates(), "day-rates")
+
     @cached_property
     def lot_days(self) -> DataFrame:
-        return marts.lot_days(self.holdings, self.fact_price_daily)
+        return marts.lot_days(self.holdings, self.valued_prices)
 
     @cached_property
     def position_values(self) -> DataFrame:
-        return marts.position_values(self.lot_days, self.fact_fx_daily, self.dim_coin, self.dim_currency)
+        labelled = marts.label_lots(self.holdings, self.dim_coin)
+        return marts.position_values(marts.lot_days(labelled, self.valued_prices), self.day_rates)
 
     @cached_property
     def portfolio_summary(self) -> DataFrame:
