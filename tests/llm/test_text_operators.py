@@ -259,6 +259,21 @@ def test_main_text_of_pages():
     assert [html_text.main_text(p) for p in (None, "", "<", "<p", "<!-- x")] == ["", "", "", "", ""]
 
 
+@pytest.mark.parametrize("prose", [
+    "The ferry left the harbour late because thick fog had settled over every island, and nobody aboard knew when it would lift again.",
+    "Die Fähre verließ den Hafen spät, weil dichter Nebel über allen Inseln lag und niemand an Bord wusste, wann er sich wieder heben würde.",
+    "Le ferry quitta tard le port parce qu'un brouillard épais couvrait toutes les îles et que personne à bord ne savait quand il se lèverait.",
+    "El barco salió tarde del puerto porque una niebla espesa cubría todas las islas y nadie a bordo sabía cuándo volvería a levantarse.",
+    "Prom opuścił port późno, ponieważ gęsta mgła leżała nad wszystkimi wyspami i nikt na pokładzie nie wiedział, kiedy wreszcie znowu się podniesie.",
+    "濃い霧がすべての島を覆っていたため、フェリーは遅れて港を出た。船上の誰も、霧がいつ晴れるのか知らなかった。",
+])
+def test_main_text_without_an_article_element(prose):
+    menu = '<nav><a href="/">Start</a></nav><ul><li><a href="/a">Alpha</a><li><a href="/b">Beta</a></ul>'
+    page = f"<body>{menu}<div><h1>Fog</h1><p>{prose}</p><p>Later.</p><p>End.</p></div><footer>Imprint</footer></body>"
+    assert html_text.main_text(page) == f"Fog\n{prose}\nLater.\nEnd."
+    assert html_text.main_text(f"<body>{menu}<div><h1>Fog</h1><p>Later.</p></div><footer>Imprint</footer>") == "Fog\nLater."
+
+
 def test_jobs_run_on_every_stored_row(spark, odd_dir):
     n = spark.read.parquet(os.path.join(odd_dir, "documents.parquet")).count()
     for job in (pii.document_pii, toxicity.document_toxicity, language_id.document_languages, decontamination.benchmark_overlaps):

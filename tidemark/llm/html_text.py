@@ -2,13 +2,15 @@
 
 The page is cut into blocks of text at block-level tags. The first pass decides the clear blocks:
 by the elements around them (an article, a menu, an advert), and otherwise by length, link density
-and stop-word density. The second pass lets each undecided block take the label of its nearest
-decided neighbours. Blocks labelled as content make up the text.
+and stop-word density. Stop words only speak for a block, as other languages have other ones. The
+second pass lets each open block take the label of the nearest decided block, counted in steps
+through the page's tree of elements. Blocks labelled as content make up the text.
 """
 
 from __future__ import annotations
 
 import html
+import math
 import re
 from dataclasses import dataclass
 
@@ -27,9 +29,12 @@ STOP_WORDS = frozenset(
 )
 LONG_WORDS = 20
 SHORT_WORDS = 8
-STOP_HIGH, STOP_LOW = 0.3, 0.1
+STOP_HIGH = 0.3
 LINKS_HIGH, LINKS_LOW = 0.5, 0.2
 
+# Letters of scripts written without spaces, about two to a word.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]")
+
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split()
@@ -37,6 +42,7 @@ INLINE_TAGS = frozenset(
 # Elements whose content is no text of the page.
 SILENT_TAGS = "script style noscript template textarea title iframe svg math object select".split()
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+HEADING_TAGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 ARTICLE_TAGS = frozenset(("article", "main"))
 ASIDE_TAGS = frozenset("nav footer aside form menu dialog button fieldset figure".split())
 # Words in an element's class, id or role that mark boilerplate.
@@ -62,12 +68,18 @@ class Block:
     text: str
     linked: int  # characters inside links
     hint: int  # 1 inside an article, -1 inside boilerplate elements, 0 otherwise
+    heading: bool = False
+    element: int = 0  # number of the element that holds the text
+
 
+def split_blocks(page: str) -> tuple[list[Block], list[int]]:
+    """Text blocks in page order, and for each element the number of the one around it.
 
-def split_blocks(page: str) -> list[Block]:
-    """Text blocks in page order, white space and character references resolved, empty ones left out."""
+    White space and character references are resolved, and empty blocks left out. Element 0 is the page.
+    """
     blocks: list[Block] = []
-    open_tags: list[tuple[str, int]] = []
+    outer = [0]
+    open_tags: list[tuple[str, int, int]] = [("", 0, 0)]
     parts: list[str] = []
     linked = in_link = 0
 
@@ -75,7 +87,8 @@ def split_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, linked, open_tags[-1][1] if open_tags else 0))
+            tag, hint, element = open_tags[-1]
+            blocks.append(Block(text, linked, hint, tag in HEADING_TAGS, element))
         parts.clear()
         linked = 0
 
@@ -97,11 +110,12 @@ def split_blocks(page: str) -> list[Block]:
                 if depth is not None:
                     del open_tags[depth:]
             elif tag not in VOID_TAGS and not piece["rest"].endswith("/"):
-                if tag in ("p", "li") and open_tags and open_tags[-1][0] == tag:
+                if tag in ("p", "li") and open_tags[-1][0] == tag:
                     open_tags.pop()
-                open_tags.append((tag, _hint(tag, piece["rest"], open_tags[-1][1] if open_tags else 0)))
+                outer.append(open_tags[-1][2])
+                open_tags.append((tag, _hint(tag, piece["rest"], open_tags[-1][1]), len(outer) - 1))
     end_block()
-    return blocks
+    return blocks, outer
 
 
 def _marks_aside(attributes: str) -> bool:
@@ -123,33 +137,52 @@ def first_label(block: Block) -> int:
     if block.hint:
         return block.hint
     words = block.text.lower().split()
+    length = len(words) + len(_UNSPACED.findall(block.text)) // 2
     links = block.linked / max(1, len(block.text))
-    stops = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
     if links > LINKS_HIGH:
         return -1
-    if len(words) >= LONG_WORDS and links < LINKS_LOW:
-        return 1 if stops >= STOP_HIGH else -1 if stops < STOP_LOW else 0
-    return 0
+    if links >= LINKS_LOW or length < SHORT_WORDS:
+        return 0
+    stops = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
+    return int(length >= LONG_WORDS or stops >= STOP_HIGH)
+
+
+def _steps(outer: list[int], elements: set[int]) -> list[float]:
+    """For each element of the page, the steps through the tree to the nearest of ``elements``."""
+    steps = [0 if i in elements else math.inf for i in range(len(outer))]
+    for i in range(len(outer) - 1, 0, -1):
+        steps[outer[i]] = min(steps[outer[i]], steps[i] + 1)
+    for i in range(1, len(outer)):
+        steps[i] = min(steps[i], steps[outer[i]] + 1)
+    return steps
+
 
+def label_blocks(blocks: list[Block], outer: list[int]) -> list[bool]:
+    """True for content. An open heading takes the label of the next decided block, other open blocks that
+    of the nearest one and stay at equal distance. On pages without decided content, all with a letter or digit stay.
 
-def label_blocks(blocks: list[Block]) -> list[bool]:
-    """True for content. An open block takes the label of its neighbours; where they differ or lack, long text stays."""
+    Elements marked as boilerplate say nothing about the text around them.
+    """
     labels = [first_label(b) for b in blocks]
-    before, after = labels[:], labels[:]
-    for i in range(1, len(labels)):
-        before[i] = labels[i] or before[i - 1]
-    for i in range(len(labels) - 2, -1, -1):
-        after[i] = labels[i] or after[i + 1]
-    return [
-        (b + a > 0) or (b + a == 0 and len(block.text.split()) >= SHORT_WORDS)
-        for b, a, block in zip(before, after, blocks, strict=True)
-    ]
+    if all(labels):
+        return [label > 0 for label in labels]
+    spread = [0 if b.hint < 0 else label for b, label in zip(blocks, labels, strict=True)]
+    if 1 not in spread:
+        return [label > 0 or label == 0 and any(map(str.isalnum, b.text)) for b, label in zip(blocks, labels, strict=True)]
+    content, rest = (_steps(outer, {b.element for b, label in zip(blocks, spread, strict=True) if label == k}) for k in (1, -1))
+    following = 0
+    for i in range(len(blocks) - 1, -1, -1):
+        following = spread[i] or following
+        if not labels[i]:
+            at = blocks[i].element
+            labels[i] = following if blocks[i].heading and following else 1 if content[at] <= rest[at] else -1
+    return [label > 0 for label in labels]
 
 
 def main_text(page: str | None) -> str:
     """Content blocks of a page joined by newlines; empty for NULL, empty and contentless pages."""
-    blocks = split_blocks(page or "")
-    return "\n".join(b.text for b, keep in zip(blocks, label_blocks(blocks), strict=True) if keep)
+    blocks, outer = split_blocks(page or "")
+    return "\n".join(b.text for b, keep in zip(blocks, label_blocks(blocks, outer), strict=True) if keep)
 
 
 def _extract_all(pages: pd.Series) -> pd.Series:
