@@ -274,6 +274,12 @@ def test_main_text_without_an_article_element(prose):
     assert html_text.main_text(f"<body>{menu}<div><h1>Fog</h1><p>Later.</p></div><footer>Imprint</footer>") == "Fog\nLater."
 
 
+def test_main_text_after_inline_boilerplate():
+    for aside in ('<span class="share">Share <span>it</span> now</span>', '<a class="comments" href="#c">3 comments</a>', '<p><span class="share">Share'):
+        assert html_text.main_text(f"<article><h1>T</h1>{aside}<p>Body</p>tail</article>") == "T\nBody\ntail"
+    assert html_text.main_text('<article><p>One <i class="ad">buy</i> two</p></article>') == "One\ntwo"
+
+
 def test_jobs_run_on_every_stored_row(spark, odd_dir):
     n = spark.read.parquet(os.path.join(odd_dir, "documents.parquet")).count()
     for job in (pii.document_pii, toxicity.document_toxicity, language_id.document_languages, decontamination.benchmark_overlaps):

@@ -82,6 +82,8 @@ def split_blocks(page: str) -> tuple[list[Block], list[int]]:
     open_tags: list[tuple[str, int, int]] = [("", 0, 0)]
     parts: list[str] = []
     linked = in_link = 0
+    # Inline elements marked as boilerplate that are open, and how many of the same tag are open inside them.
+    marked: dict[str, int] = {}
 
     def end_block() -> None:
         nonlocal linked
@@ -92,6 +94,13 @@ def split_blocks(page: str) -> tuple[list[Block], list[int]]:
         parts.clear()
         linked = 0
 
+    def close(tag: str) -> None:
+        depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), None)
+        if depth is not None:
+            for closed, _, _ in open_tags[depth:]:
+                marked.pop(closed, None)
+            del open_tags[depth:]
+
     for piece in _PIECE.finditer(page):
         text, tag = piece["text"], (piece["tag"] or "").lower()
         if text is not None:
@@ -99,19 +108,24 @@ def split_blocks(page: str) -> tuple[list[Block], list[int]]:
             linked += len(text) if in_link else 0
         elif not tag:
             continue
-        elif tag in INLINE_TAGS and not _marks_aside(piece["rest"]):
+        elif tag in INLINE_TAGS and (piece["close"] or tag in marked or not _marks_aside(piece["rest"])):
+            if tag in marked and not piece["rest"].endswith("/"):
+                marked[tag] += -1 if piece["close"] else 1
+                if marked[tag] < 0:
+                    end_block()
+                    close(tag)
             in_link = (not piece["close"]) if tag == "a" else in_link
             if tag == "br":
                 parts.append(" ")
         else:
             end_block()
             if piece["close"]:
-                depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
-                if depth is not None:
-                    del open_tags[depth:]
+                close(tag)
             elif tag not in VOID_TAGS and not piece["rest"].endswith("/"):
-                if tag in ("p", "li") and open_tags[-1][0] == tag:
-                    open_tags.pop()
+                if tag in ("p", "li") and next(t for t, _, _ in reversed(open_tags) if t not in INLINE_TAGS) == tag:
+                    close(tag)
+                if tag in INLINE_TAGS:
+                    marked[tag] = 0
                 outer.append(open_tags[-1][2])
                 open_tags.append((tag, _hint(tag, piece["rest"], open_tags[-1][1]), len(outer) - 1))
     end_block()
