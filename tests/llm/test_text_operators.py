@@ -280,6 +280,15 @@ def test_main_text_after_inline_boilerplate():
     assert html_text.main_text('<article><p>One <i class="ad">buy</i> two</p></article>') == "One\ntwo"
 
 
+def test_main_text_inside_marked_wrappers():
+    for wrapper in ('class="content has-sidebar"', 'id="page" class="with-nav"', 'class="sidebar-layout"', "class=no-ads"):
+        page = f"<body><div {wrapper}><div class=menu>Menu</div><article><h1>T</h1><p>Body</p></article><div class=sidebar>Side</div></div>"
+        assert html_text.main_text(page) == "T\nBody"
+    assert html_text.main_text('<div class="page has-sidebar"><p>Body</p></div>') == "Body"
+    for aside in ("<aside>", "<form>", '<div class="comments">'):
+        assert html_text.main_text(f"<article>Body</article>{aside}<article>Other</article>") == "Body"
+
+
 def test_jobs_run_on_every_stored_row(spark, odd_dir):
     n = spark.read.parquet(os.path.join(odd_dir, "documents.parquet")).count()
     for job in (pii.document_pii, toxicity.document_toxicity, language_id.document_languages, decontamination.benchmark_overlaps):

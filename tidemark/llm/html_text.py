@@ -52,6 +52,10 @@ _ASIDE_NAMES = re.compile(
     r"footer|header|masthead|toolbar|login|search|complementary|contentinfo)(?:$|[\s_-])",
     re.I,
 )
+# Sections that may hold articles of their own, none of which is the page's.
+_FOREIGN_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|respond|replies|related)(?:$|[\s_-])", re.I)
+# has-sidebar, with-nav, no-ads: the name of an element beside or inside this one.
+_MODIFIERS = re.compile(r"(?<![^\s_-])(?:has|with|without|no)[_-]\S*", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _PIECE = re.compile(
     r"<!--(?:.*?-->|.*)"
@@ -67,7 +71,7 @@ _PIECE = re.compile(
 class Block:
     text: str
     linked: int  # characters inside links
-    hint: int  # 1 inside an article, -1 inside boilerplate elements, 0 otherwise
+    hint: int  # 1 inside an article, -1 or -2 inside boilerplate (see _hint), 0 otherwise
     heading: bool = False
     element: int = 0  # number of the element that holds the text
 
@@ -132,16 +136,22 @@ def split_blocks(page: str) -> tuple[list[Block], list[int]]:
     return blocks, outer
 
 
-def _marks_aside(attributes: str) -> bool:
-    return "=" in attributes and any(_ASIDE_NAMES.search("".join(filter(None, m.groups()))) for m in _NAMES.finditer(attributes))
+def _marks_aside(attributes: str, names: re.Pattern[str] = _ASIDE_NAMES) -> bool:
+    return "=" in attributes and any(
+        names.search(_MODIFIERS.sub("", "".join(filter(None, m.groups())))) for m in _NAMES.finditer(attributes)
+    )
 
 
 def _hint(tag: str, attributes: str, outer: int) -> int:
-    if outer < 0:
-        return outer
+    """Hint for the text of an element: -1 if only a name marks it as boilerplate, so that an article in it
+    counts as content again, and -2 if nothing in it does."""
+    if outer == -2 or tag in ASIDE_TAGS:
+        return -2
     if tag in ARTICLE_TAGS:
         return 1
-    if tag in ASIDE_TAGS or tag == "header" and outer == 0 or tag != "body" and _marks_aside(attributes):
+    if tag != "body" and _marks_aside(attributes, _FOREIGN_NAMES):
+        return -2
+    if outer < 0 or tag == "header" and outer == 0 or tag != "body" and _marks_aside(attributes):
         return -1
     return outer
 
