@@ -289,6 +289,13 @@ def test_main_text_inside_marked_wrappers():
         assert html_text.main_text(f"<article>Body</article>{aside}<article>Other</article>") == "Body"
 
 
+def test_main_text_keeps_figures_formulas_and_text_after_icons():
+    page = ('<article><p>Area <math><mi>a</mi><mo>=</mo><msup><mi>r</mi><mn>2</mn></msup></math> holds.</p><figure><table><tr><td>Cell</table>'
+            '<figcaption>Caption</figcaption></figure><object data="a/b"><param name=x>Fallback</object>'
+            '<p><svg class="i" href="a/b"/>After <svg><path d="M0"/><text>icon</text></svg>icons</p></article>')
+    assert html_text.main_text(page) == "Area a=r2 holds.\nCell\nCaption\nFallback\nAfter icons"
+
+
 def test_jobs_run_on_every_stored_row(spark, odd_dir):
     n = spark.read.parquet(os.path.join(odd_dir, "documents.parquet")).count()
     for job in (pii.document_pii, toxicity.document_toxicity, language_id.document_languages, decontamination.benchmark_overlaps):

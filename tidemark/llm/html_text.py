@@ -37,14 +37,16 @@ _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3
 
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
+    "span strike strong sub sup time tt u var wbr object "
+    "math annotation maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt "
+    "mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 # Elements whose content is no text of the page.
-SILENT_TAGS = "script style noscript template textarea title iframe svg math object select".split()
-VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+SILENT_TAGS = "script style noscript template textarea title iframe svg select".split()
+VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADING_TAGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 ARTICLE_TAGS = frozenset(("article", "main"))
-ASIDE_TAGS = frozenset("nav footer aside form menu dialog button fieldset figure".split())
+ASIDE_TAGS = frozenset("nav footer aside form menu dialog button fieldset".split())
 # Words in an element's class, id or role that mark boilerplate.
 _ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
@@ -59,7 +61,8 @@ _MODIFIERS = re.compile(r"(?<![^\s_-])(?:has|with|without|no)[_-]\S*", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _PIECE = re.compile(
     r"<!--(?:.*?-->|.*)"
-    r"|<(?P<silent>" + "|".join(SILENT_TAGS) + r")\b[^>]*>(?:.*?</(?P=silent)\s*>|.*)"
+    r"|<svg(?=[\s/])(?:[^>\"'/]|/(?!>)|\"[^\"]*\"|'[^']*')*+/>"
+    r"|<(?P<silent>" + "|".join(SILENT_TAGS) + r")(?=[\s/>])[^>]*>(?:.*?</(?P=silent)\s*>|.*)"
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[a-z/!?][^>]*(?:>|$)"
     r"|(?P<text>[^<]+|<)",
