@@ -296,6 +296,17 @@ def test_main_text_keeps_figures_formulas_and_text_after_icons():
     assert html_text.main_text(page) == "Area a=r2 holds.\nCell\nCaption\nFallback\nAfter icons"
 
 
+def test_language_model_scores_rows_without_an_id_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "HELD", 1.0)
+    texts = ["ba be", "bi bo bu", "ba be", *["da da da da da da da da"] * 3]
+    docs = spark.createDataFrame(list(zip([1, 1, None, None, 2, 3], texts, strict=True)), "doc_id long, text string")
+    model = lm_scoring.train_model(docs)
+    own = docs.withColumn("doc_id", F.monotonically_increasing_id())
+    columns = ["n_tokens", "n_known", "base_score", "score"]
+    found, wanted = (sorted(map(tuple, lm_scoring.score_texts(d, model).select(columns).collect())) for d in (docs, own))
+    assert found == wanted and [r[:2] for r in sorted(found)] == [(3, 3), (3, 3), (4, 4), (9, 9), (9, 9), (9, 9)]
+
+
 def test_jobs_run_on_every_stored_row(spark, odd_dir):
     n = spark.read.parquet(os.path.join(odd_dir, "documents.parquet")).count()
     for job in (pii.document_pii, toxicity.document_toxicity, language_id.document_languages, decontamination.benchmark_overlaps):
