@@ -25,9 +25,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the lowest id of each group of near-duplicates."""
-    first = group_near_duplicates(docs).filter(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One row of each group of near-duplicates: of the lowest id, or without an id if none of them has one.
+
+    Rows are told apart by a number of their own, so of rows that repeat an id in a group one stays.
+    """
+    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    groups = group_near_duplicates(rows.select(place.alias("place"), "text"), id_col="place")
+    first = groups.filter(F.col("place._row") == F.col("component_id._row")).select("place._row")
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

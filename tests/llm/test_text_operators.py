@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm import (
     decontamination,
     fingerprints,
@@ -307,6 +308,16 @@ def test_language_model_scores_rows_without_an_id_of_their_own(spark, monkeypatc
     assert found == wanted and [r[:2] for r in sorted(found)] == [(3, 3), (3, 3), (4, 4), (9, 9), (9, 9), (9, 9)]
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(5)
+    a, b, c, d = (sentence(rng, 40) for _ in range(4))
+    rows = [(3, a), (1, a), (1, a), (None, a), (None, b), (None, b), (None, c), (7, d), (7, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([(1, a), (None, b), (None, c), (7, d)], key=repr)
+
+
 def test_jobs_run_on_every_stored_row(spark, odd_dir):
     n = spark.read.parquet(os.path.join(odd_dir, "documents.parquet")).count()
     for job in (pii.document_pii, toxicity.document_toxicity, language_id.document_languages, decontamination.benchmark_overlaps):
