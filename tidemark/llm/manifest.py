@@ -155,11 +155,12 @@ def build_manifest(leaves: DataFrame) -> DataFrame:
 
     ``leaves`` has ``group``, a bigint ``id``, ``leaf`` (a hash as text) and any further columns. ``path`` holds,
     level by level, the hashes to the left and to the right of the node in its run of three; see ``fold``.
-    Groups and ids may be NULL and ids may repeat: each row is a leaf of its own. An empty table gives no rows.
+    Groups and ids may be NULL and ids may repeat: each row is a leaf of its own. Given columns with the names of
+    new ones are replaced. An empty table gives no rows.
     """
-    leaves = stage(leaves)
-    placed, trees = place_leaves(leaves)
-    placed = stage(placed.select("tree", "size", "place", "leaf", F.struct(*leaves.columns).alias("row")))
+    given = F.struct(*(c for c in leaves.columns if c not in ("subroot", "root", "path")))
+    placed, trees = place_leaves(stage(leaves.select("group", "id", "leaf", given.alias("row"))))
+    placed = stage(placed.select("tree", "size", "place", "leaf", "row"))
     largest, n = trees.agg(F.max("size"), F.count("*")).first()
     paths, tops = prove(placed, largest or 0)
     subroots = stage(tops.select(F.lit(0).cast("bigint").alias("tree"), F.lit(n).alias("size"), F.col("tree").alias("place"), "leaf", F.struct("leaf").alias("row")))
