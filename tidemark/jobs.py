@@ -8,6 +8,7 @@ wrote. Library callers with other parameters use the plan functions directly.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import os
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import latest_per_key
-from tidemark.plans import analytics, build, ingest, marts, quality, reports, views
+from tidemark.plans import analytics, build, daily_update, ingest, marts, quality, reports, views
 from tidemark.operators.filters import latest_value
 from tidemark.plans.silver import type_snapshots
 from tidemark.plans.params import DEFAULT, UTC
@@ -31,6 +32,8 @@ from tidemark.streaming import jobs as streams
 INCREMENTAL_CUT = dt.date(2026, 10, 1)
 SNAPSHOT_CUTOFF = dt.datetime(2026, 9, 1, tzinfo=UTC)
 WINDOWS_AS_OF = dt.date(2026, 12, 12)
+# First open day of the day-by-day build.
+UPDATE_AS_OF = dt.date(2026, 12, 31)
 
 
 def _wh(spark: SparkSession, base_dir: str, **changes) -> Warehouse:
@@ -393,7 +396,7 @@ def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def layer_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Layer, name and exact row count of every built table."""
-    return quality.layer_row_counts(_wh(spark, base_dir).table)
+    return quality.layer_row_counts(_built(spark, base_dir).table)
 
 
 def query_built_tables(spark: SparkSession, base_dir: str, statement: str = views.BEST_30_DAY_RETURNS) -> DataFrame:
@@ -507,7 +510,34 @@ def incremental_build_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     resumed = build.build_tables(wh, root, on_step=lambda name, reused: steps.append((name, reused)))
     flags = spark.createDataFrame(steps, "object_name string, reused boolean")
     counts = quality.layer_row_counts(resumed.table)
-    return counts.join(flags, "object_name").select("layer", "object_name", "reused", "row_count")
+    return counts.join(flags, "object_name", "left").select("layer", "object_name", "reused", "row_count")
+
+
+def incremental_daily_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily batch run day by day on stored tables: the portfolio after the last landed day.
+
+    Each day's responses change only the months they touch; dimensions and marts are rebuilt and all data
+    tests run after the last day. The result equals one full build over all raw rows.
+    """
+    root = new_work_dir(spark, "daily-update")
+    raw = RawTables.read(spark, base_dir)
+    params = dataclasses.replace(DEFAULT, as_of=UPDATE_AS_OF)
+    tables = daily_update.start(raw, f"{root}/stored")
+    for day in daily_update.landing_days(raw.feed_responses):
+        daily_update.land_day(tables, raw.feed_responses, raw.load_ledger, day)
+    wh = daily_update.rebuild_marts(tables, raw, params, f"{root}/marts")
+    replace_table(quality.quality_report(wh.table, params.accepted, params.as_of), f"{root}/checks")
+    return wh.portfolio_summary.select(
+        "price_date",
+        "currency_code",
+        "holdings_count",
+        "total_value_usd",
+        "total_value_local",
+        "total_cost_basis_usd",
+        "total_unrealized_pnl_pct",
+        "day_over_day_change_pct",
+        "has_filled_rate",
+    )
 
 
 # --- streaming --------------------------------------------------------------------------------

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,8 +84,8 @@ FACT_PRICE_COLUMNS = [
 ]
 
 
-def price_measures(with_prev: DataFrame) -> DataFrame:
-    """Keys and change measures of daily prices that already carry prev_price_usd."""
+def price_measures(with_prev: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Keys and change measures of daily prices that already carry prev_price_usd, and the columns ``keep``."""
     return with_prev.select(
         surrogate_key(F.col("coin_id")).alias("coin_key"),
         date_key(F.col("price_date")).alias("date_key"),
@@ -95,6 +97,7 @@ def price_measures(with_prev: DataFrame) -> DataFrame:
         "prev_price_usd",
         exact_difference(F.col("price_usd"), F.col("prev_price_usd")).alias("price_change_usd"),
         pct_change(F.col("price_usd"), F.col("prev_price_usd")).alias("daily_return_pct"),
+        *keep,
     )
 
 
@@ -139,12 +142,13 @@ FACT_SNAPSHOT_COLUMNS = [
 ]
 
 
+def with_snapshot_keys(snapshots: DataFrame) -> DataFrame:
+    return snapshots.withColumns({"coin_key": surrogate_key(F.col("coin_id")), "date_key": date_key(F.col("snapshot_date"))})
+
+
 def fact_snapshot(snapshots: DataFrame) -> DataFrame:
     """One row per clean snapshot with coin and date keys; measures copied unchanged."""
-    keyed = snapshots.withColumn("coin_key", surrogate_key(F.col("coin_id"))).withColumn(
-        "date_key", date_key(F.col("snapshot_date"))
-    )
-    return keyed.select(*FACT_SNAPSHOT_COLUMNS)
+    return with_snapshot_keys(snapshots).select(*FACT_SNAPSHOT_COLUMNS)
 
 
 def fact_fx_daily(filled: DataFrame) -> DataFrame:

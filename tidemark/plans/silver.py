@@ -16,6 +16,10 @@ from tidemark.operators.filters import closed_days, latest_value
 from tidemark.operators.joins import align_to_spine, date_spine
 from tidemark.operators.series import forward_fill
 
+# The greatest of these wins among prices of one coin and day, and among snapshots of one run.
+PRICE_ORDER = ["ingested_at", "price_ts_ms", "load_id", "price_usd"]
+SNAPSHOT_ORDER = ["load_id", "price_usd"]
+
 DAILY_PRICE_COLUMNS = [
     "coin_id",
     "price_date",
@@ -51,7 +55,7 @@ def daily_prices(trusted_history: DataFrame, as_of: dt.date) -> DataFrame:
     return latest_per_key(
         typed,
         keys=["coin_id", "price_date"],
-        order=["ingested_at", "price_ts_ms", "load_id", "price_usd"],
+        order=PRICE_ORDER,
         columns=DAILY_PRICE_COLUMNS + ["load_id"],
     ).select(*DAILY_PRICE_COLUMNS)
 
@@ -137,7 +141,7 @@ def clean_snapshots(trusted_snapshots: DataFrame) -> DataFrame:
     return latest_per_key(
         type_snapshots(trusted_snapshots),
         keys=["coin_id", "snapshot_ts"],
-        order=["load_id", "price_usd"],
+        order=SNAPSHOT_ORDER,
         columns=CLEAN_SNAPSHOT_COLUMNS + ["load_id"],
     ).select(*CLEAN_SNAPSHOT_COLUMNS)
 

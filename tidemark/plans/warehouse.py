@@ -63,7 +63,8 @@ class Warehouse:
         self.raw = raw
         self.params = params
         self.stage_root = stage_root
-        for name, df in (overrides or {}).items():
+        self.overrides = overrides or {}
+        for name, df in self.overrides.items():
             self.__dict__[name] = df
 
     def _staged(self, name: str, df: DataFrame) -> DataFrame:
