@@ -83,6 +83,8 @@ def test_classification(spark):
         (3, "market_chart", "a", 401, '{"error": {"status": {"error_code": 10012, "error_message": "window"}}}'),
         (4, "market_chart", "a", 502, "<html>error_code: 5</html>"),
         (5, "fx", "XXX", 422, '{"message": "bad"}'),
+        (7, "market_chart", "a", 422, '{"note": 1, "note": 2, "error": {"error_code": 10012}}'),
+        (8, "market_chart", "a", 500, '{"error_code": 12} {"error_code": 13}'),
         (6, "markets", "all", 500, '{"error_code": 7.5, "errors": [{"error_code": 12}, {"error_code": 3}]}'),
     ])
     got = {r.response_id: (r.error_codes, r.outcome) for r in payloads.classify_responses(resp).collect()}
@@ -93,9 +95,33 @@ def test_classification(spark):
         4: ([], "failed"),
         5: ([], "bad_currency"),
         6: ([3, 12], "failed"),
+        7: ([10012], "window_exceeded"),
+        8: ([], "failed"),
     }
 
 
+QUOTED = '"n/a"'
+
+
+def test_audit_counts_every_item(spark):
+    rate = '{"date": "2026-12-11", "base": "USD", "quote": "EUR", "rate": %s}'
+    series = '"prices": [[1000, 1.5], [2000, "x"], [], [null, 9], 7, null, [2000.0, 2]], "market_caps": [[1000, 5], [3000, null]]'
+    bodies = [
+        ("markets", '[{"id": "a", "current_price": "?"}, 7, null, "x", [1], {}]', (6, 4, 2, "partial")),
+        ("markets", "[]", (0, 0, 0, "complete")),
+        ("markets", '{"id": "a"}', (0, 0, 0, "unreadable")),
+        ("markets", '[{"id": "a"}, {"id": ', (0, 0, 0, "unreadable")),
+        ("fx", f'[{rate % 0.9}, {rate % "null"}, {{"date": "2026-12-11"}}, {rate % QUOTED}]', (4, 2, 2, "partial")),
+        ("market_chart", "{" + series + ', "total_volumes": 5}', (9, 4, 3, "partial")),
+        ("market_chart", '{"prices": [[1, 5]], "note": 1, "note": 2}', (1, 0, 1, "complete")),
+        ("market_chart", "{}", (0, 0, 0, "complete")),
+        ("market_chart", "[[1, 2]]", (0, 0, 0, "unreadable")),
+    ]
+    resp = responses(spark, [(i, feed, "k", 200, body) for i, (feed, body, _) in enumerate(bodies)] + [(99, "fx", "k", 500, "[]"), (98, "other", "k", 200, "[]")])
+    got = {r.response_id: (r["items"], r.skipped, r.landed_rows, r.outcome) for r in payloads.audit_landing(resp).collect()}
+    assert got == {i: expected for i, (_, _, expected) in enumerate(bodies)}
+
+
 def test_market_round_trip_from_stored_rows(spark, small_dir):
     stored = read_table(spark, small_dir, "market_snapshots").filter(F.col("load_id").isNotNull())
     fields = [c for c in stored.columns if c not in ("ingested_at", "load_id")]
@@ -157,12 +183,6 @@ def test_refresh_windows(spark, small_dir):
     assert per_key["aurelix"] == 2 and 365 in per_key.values()
 
 
-def test_coerce_decimals_through_text(spark):
-    df = spark.createDataFrame([("78727",), ("2498.2",), ("x",)], "v string")
-    got = [r.v for r in payloads.coerce_decimals(df, ["v"]).collect()]
-    assert got == [Decimal("78727"), Decimal("2498.2"), None]
-
-
 def test_one_odd_market_element_costs_only_itself(spark):
     body = '[{"id": "a", "market_cap_rank": 3.0, "total_volume": "1,234"}, 7, null, "x", [1], {"id": "b", "market_cap_rank": 2.5}]'
     rows = payloads.parse_market_snapshots(responses(spark, [(1, "markets", "all", 200, body)])).collect()

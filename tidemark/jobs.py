@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import latest_per_key
-from tidemark.plans import analytics, build, daily_update, ingest, marts, quality, reports, views
+from tidemark.plans import analytics, build, daily_update, ingest, marts, performance, quality, reports, silver, views
 from tidemark.operators.filters import latest_value
-from tidemark.plans.silver import type_snapshots
 from tidemark.plans.params import DEFAULT, UTC
 from tidemark.plans.warehouse import Warehouse
 from tidemark.session import new_work_dir
@@ -32,6 +31,8 @@ from tidemark.streaming import jobs as streams
 INCREMENTAL_CUT = dt.date(2026, 10, 1)
 SNAPSHOT_CUTOFF = dt.datetime(2026, 9, 1, tzinfo=UTC)
 WINDOWS_AS_OF = dt.date(2026, 12, 12)
+# The time whose portfolio values are compared with today's.
+KNOWN_AT = dt.datetime(2026, 9, 1, tzinfo=UTC)
 # First open day of the day-by-day build.
 UPDATE_AS_OF = dt.date(2026, 12, 31)
 
@@ -99,6 +100,11 @@ def holdings_problems(spark: SparkSession, base_dir: str) -> DataFrame:
     return validate_holdings(_wh(spark, base_dir).holdings)
 
 
+def daily_candles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open, high, low and close price per coin and day, intraday points included."""
+    return silver.daily_candles(_wh(spark, base_dir).trusted_price_history, DEFAULT.as_of)
+
+
 # --- gold -------------------------------------------------------------------------------------
 
 
@@ -175,7 +181,7 @@ def late_snapshot_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     loads = current.completed_loads.filter(F.col("load_completed_at") > F.lit(SNAPSHOT_CUTOFF).cast("timestamp"))
     # The load of each fact row: the winning (greatest) load id of its clean snapshot.
     winners = latest_per_key(
-        type_snapshots(current.trusted_snapshots).select("coin_id", "snapshot_ts", "load_id", "price_usd"),
+        silver.type_snapshots(current.trusted_snapshots).select("coin_id", "snapshot_ts", "load_id", "price_usd"),
         keys=["coin_id", "snapshot_ts"],
         order=["load_id", "price_usd"],
     )
@@ -206,6 +212,40 @@ def portfolio_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return _wh(spark, base_dir).portfolio_summary
 
 
+def portfolio_time_weighted_return(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily portfolio return and growth index per currency that new lots and missing prices don't distort."""
+    wh = _wh(spark, base_dir)
+    return performance.time_weighted_return(wh.holdings, wh.fact_price_daily, wh.fact_fx_daily)
+
+
+def monthly_portfolio_statement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month, currency and coin: opening value, lots added, market gain and closing value."""
+    wh = _wh(spark, base_dir)
+    return performance.monthly_statement(wh.lot_days, wh.fact_fx_daily)
+
+
+def portfolio_tail_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What today's holdings would have lost on the worst twentieth of past days, coin by coin."""
+    wh = _wh(spark, base_dir)
+    positions = wh.on_last_days(1).position_values
+    return performance.tail_risk(performance.last_usd_positions(positions, DEFAULT.base_currency), wh.fact_price_daily)
+
+
+def market_cap_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily index of the tracked market, weighted by market value."""
+    return performance.market_cap_index(_wh(spark, base_dir).fact_price_daily)
+
+
+def restated_portfolio_values(spark: SparkSession, base_dir: str, known_at: dt.datetime = KNOWN_AT) -> DataFrame:
+    """Portfolio values as they were known at ``known_at``, and as they are known now, for the days before it."""
+    raw = RawTables.read(spark, base_dir)
+    day = known_at.astimezone(UTC).date()
+    ledger = raw.load_ledger.filter(F.col("inserted_at") <= F.lit(known_at).cast("timestamp"))
+    then = Warehouse(raw.replace(load_ledger=ledger), dataclasses.replace(DEFAULT, as_of=day)).portfolio_summary
+    now = Warehouse(raw, DEFAULT).portfolio_summary
+    return performance.restated_values(then, now.filter(F.col("price_date") < F.lit(day)))
+
+
 # --- reports ----------------------------------------------------------------------------------
 
 
@@ -412,6 +452,11 @@ def classify_feed_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     return payloads.classify_responses(RawTables.read(spark, base_dir).feed_responses)
 
 
+def landing_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items, landed rows and skipped items of every successful response."""
+    return payloads.audit_landing(RawTables.read(spark, base_dir).feed_responses)
+
+
 def _landing(spark: SparkSession, base_dir: str) -> tuple[RawTables, str]:
     return RawTables.read(spark, base_dir), new_work_dir(spark, "landing")
 

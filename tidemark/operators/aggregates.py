@@ -94,8 +94,3 @@ def advance_decline(c: Column, up: str = "advancing_coins", down: str = "declini
 def top_movers(value: Column, tie: Column) -> tuple[Column, Column]:
     """Structs (v, k) of the greatest and least value with their key; ties to the smallest key."""
     return best_by(value, tie), worst_by(value, tie)
-
-
-def any_filled(c: Column) -> Column:
-    """Whether any row of the group carries a filled (carried-forward) value."""
-    return F.bool_or(c)

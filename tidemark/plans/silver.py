@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.calendar import parse_timestamps, utc_date
+from tidemark.functions.calendar import epoch_ms_to_date, parse_timestamps, utc_date
 from tidemark.functions.numeric import STORED
 from tidemark.functions.text import normalize_code, normalize_id, trimmed
 from tidemark.operators.aggregates import distinct_keys, global_bounds
@@ -60,6 +60,26 @@ def daily_prices(trusted_history: DataFrame, as_of: dt.date) -> DataFrame:
     ).select(*DAILY_PRICE_COLUMNS)
 
 
+def daily_candles(trusted_history: DataFrame, as_of: dt.date) -> DataFrame:
+    """Open, high, low and close price per coin and closed UTC day over all fetched points.
+
+    Of the fetches of one point the newest valid one counts, so restated points never count twice.
+    """
+    day = epoch_ms_to_date(F.col("price_ts_ms"))
+    typed = closed_days(type_prices(trusted_history).withColumn("price_date", day), as_of)
+    points = latest_per_key(
+        typed, keys=["coin_id", "price_ts_ms"], order=["ingested_at", "load_id", "price_usd"],
+        columns=["coin_id", "price_date", "price_ts_ms", "price_usd", "ingested_at", "load_id"],
+    )
+    return points.groupBy("coin_id", "price_date").agg(
+        F.count("*").alias("points"),
+        F.min_by("price_usd", "price_ts_ms").alias("open_usd"),
+        F.max("price_usd").alias("high_usd"),
+        F.min("price_usd").alias("low_usd"),
+        F.max_by("price_usd", "price_ts_ms").alias("close_usd"),
+    )
+
+
 # Snapshot feed columns renamed to the warehouse's names; others keep theirs.
 SNAPSHOT_RENAMES = {
     "current_price": "price_usd",
