@@ -24,7 +24,7 @@ from tidemark.functions.calendar import utc_date
 from tidemark.operators.dedup import latest_per_key
 from tidemark.operators.filters import closed_days
 from tidemark.plans import bronze, gold, silver
-from tidemark.plans.build import PARTITIONS, build_tables, month_of
+from tidemark.plans.build import PARTITIONS, build_tables, month_of, opening_prices
 from tidemark.plans.params import RunParams
 from tidemark.plans.warehouse import Warehouse
 from tidemark.sources import payloads
@@ -90,21 +90,6 @@ def price_facts(prices: DataFrame, opening: DataFrame | None = None) -> DataFram
     return gold.price_measures(rows, keep=("price_ts_ms", "ingested_at", "load_id", "changed"))
 
 
-def _opening(stored: DataFrame, incoming: DataFrame, month: str, first: str) -> DataFrame:
-    """Each coin's last price before the month ``first``.
-
-    A coin's first stored row from then on knows the price before it. Older months are read only for coins
-    without such a row.
-    """
-    recent = stored.filter(F.col(month) >= first)
-    known = recent.groupBy("coin_id").agg(F.min_by(F.struct("prev_price_usd"), "price_date")["prev_price_usd"].alias("opening"))
-    others = incoming.select("coin_id").distinct().join(recent, "coin_id", "left_anti")
-    if others.isEmpty():
-        return known
-    older = stored.filter(F.col(month) < first).join(others, "coin_id", "left_semi")
-    return known.unionByName(older.groupBy("coin_id").agg(F.max_by("price_usd", "price_date").alias("opening")))
-
-
 def update_prices(tables: StoredTables, points: DataFrame) -> list[str]:
     """Bring the stored price fact up to date with trusted ``points``; the months written."""
     month, _ = PARTITIONS["fact_price_daily"]
@@ -116,7 +101,7 @@ def update_prices(tables: StoredTables, points: DataFrame) -> list[str]:
     stored = tables.fact("fact_price_daily")
     recent = stored.filter(F.col(month) >= landed[0])
     prices = _merged(recent, incoming, PRICE_KEYS, silver.PRICE_ORDER, PRICE_COLUMNS)
-    facts = stage(price_facts(prices, _opening(stored, incoming, month, landed[0])).withColumn(month, month_of("price_date")))
+    facts = stage(price_facts(prices, opening_prices(stored, incoming, dt.date.fromisoformat(f"{landed[0]}-01"))).withColumn(month, month_of("price_date")))
     return _write_changed(facts, tables.path("fact_price_daily"), month)
 
 

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.calendar import days_since, hours_between
@@ -165,34 +165,44 @@ def grain_uniqueness_violations(tables: Callable[[str], DataFrame]) -> DataFrame
 
 
 def not_null_violations(tables: Callable[[str], DataFrame]) -> DataFrame:
-    """Every row with a NULL in a required column: table, column and the row as JSON."""
-    parts = [
-        check_not_null(tables(t), c).select(
-            F.lit(t).alias("check_table"),
-            F.lit(c).alias("check_column"),
-            F.to_json(F.struct(*[F.col(x) for x in tables(t).columns])).alias("row_json"),
+    """Every row with a NULL in a required column: table, column and the row as JSON. Each table is read once."""
+
+    def violations(table: str, cols: Sequence[str]) -> DataFrame:
+        df = tables(table)
+        missing = F.filter(F.array(*(F.when(F.col(c).isNull(), F.lit(c)) for c in cols)), lambda c: c.isNotNull())
+        return df.filter(reduce(Column.__or__, (F.col(c).isNull() for c in cols))).select(
+            F.lit(table).alias("check_table"),
+            F.explode(missing).alias("check_column"),
+            F.to_json(F.struct(*df.columns)).alias("row_json"),
         )
-        for t, cols in NOT_NULL.items()
-        for c in cols
-    ]
-    return reduce(DataFrame.unionByName, parts)
+
+    return reduce(DataFrame.unionByName, (violations(t, cols) for t, cols in NOT_NULL.items()))
+
+
+def orphans(tables: Callable[[str], DataFrame], child: str) -> DataFrame:
+    """Values of all foreign keys of one table that have no parent row, with their number of rows.
+
+    The table is read once: its keys are counted together, and only distinct values are looked up.
+    """
+    keys = [(c, p, pc) for t, c, p, pc in RELATIONSHIPS if t == child]
+    pairs = F.explode(F.array(*(F.struct(F.lit(c).alias("check_column"), F.col(c).cast("string").alias("value")) for c, _, _ in keys)))
+    counts = tables(child).select(pairs.alias("k")).select("k.*").filter("value is not null").groupBy("check_column", "value").agg(
+        F.count("*").alias("occurrences")
+    )
+    parents = [tables(p).select(F.lit(c).alias("check_column"), F.col(pc).cast("string").alias("value")) for c, p, pc in keys]
+    return counts.join(reduce(DataFrame.unionByName, parents), ["check_column", "value"], "left_anti")
 
 
 def relationship_violations(tables: Callable[[str], DataFrame]) -> DataFrame:
     """Foreign-key values without a parent row, with the number of child rows carrying them."""
     parts = []
-    for t, c, p, pc in RELATIONSHIPS:
-        orphans = check_relationships(tables(t).select(c), c, tables(p), pc)
+    for child in dict.fromkeys(t for t, *_ in RELATIONSHIPS):
+        parent, field = (
+            F.create_map(*(F.lit(x) for t, c, *target in RELATIONSHIPS if t == child for x in (c, target[k])))[F.col("check_column")] for k in (0, 1)
+        )
         parts.append(
-            orphans.groupBy(c)
-            .agg(F.count(F.lit(1)).alias("occurrences"))
-            .select(
-                F.lit(t).alias("check_table"),
-                F.lit(c).alias("check_column"),
-                F.lit(p).alias("parent_table"),
-                F.lit(pc).alias("parent_column"),
-                _text(F.col(c)).alias("value"),
-                "occurrences",
+            orphans(tables, child).select(
+                F.lit(child).alias("check_table"), "check_column", parent.alias("parent_table"), field.alias("parent_column"), "value", "occurrences"
             )
         )
     return reduce(DataFrame.unionByName, parts)
@@ -236,16 +246,19 @@ def quality_report(tables: Callable[[str], DataFrame], accepted: Sequence[str],
 
     for t, c in UNIQUE:
         parts.append(one(f"unique_{t}_{c}", "unique", t, c, check_unique(tables(t), [c])))
-    for t, c, p, pc in RELATIONSHIPS:
-        parts.append(
-            one(
-                f"relationships_{t}_{c}__{p}_{pc}",
-                "relationships",
-                t,
-                c,
-                check_relationships(tables(t).select(c), c, tables(p), pc),
-            )
+    for child in dict.fromkeys(t for t, *_ in RELATIONSHIPS):
+        keys = [(c, p, pc) for t, c, p, pc in RELATIONSHIPS if t == child]
+        sums = orphans(tables, child).agg(
+            *(F.coalesce(F.sum(F.when(F.col("check_column") == c, F.col("occurrences"))), F.lit(0)).alias(c) for c, _, _ in keys)
+        )
+        rows = F.inline(
+            F.array(*(
+                F.struct(F.lit(f"relationships_{child}_{c}__{p}_{pc}").alias("test_name"), F.lit("relationships").alias("test_type"),
+                         F.lit(child).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias("violations"))
+                for c, p, pc in keys
+            ))
         )
+        parts.append(sums.select(rows))
     bad_codes = check_accepted_values(tables("dim_currency"), "currency_code", accepted).select("currency_code").distinct()
     parts.append(one("accepted_values_dim_currency_currency_code", "accepted_values", "dim_currency", "currency_code", bad_codes))
     parts.append(

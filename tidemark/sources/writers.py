@@ -63,6 +63,14 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
+def touched_partitions(stored: DataFrame, batch: DataFrame, partition: str) -> DataFrame:
+    """Stored rows of the partitions that ``batch`` falls into; no other partition is read.
+
+    The few partition values are looked up first, so that they reach the scan as a partition filter.
+    """
+    return stored.filter(F.col(partition).isin([row[0] for row in batch.select(partition).distinct().collect()]))
+
+
 def delete_insert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], partition: str) -> DataFrame:
     """The rows of the partitions ``batch`` touches once stored rows with a key in ``batch`` are
     replaced by the batch's rows.
@@ -70,9 +78,8 @@ def delete_insert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], part
     Written with ``overwrite_partitions`` (after staging, when ``stored`` is read from the same
     path), every other partition stays as it is, and applying the same batch again is a no-op.
     """
-    touched = batch.select(partition).distinct()
     kept = (
-        stored.join(touched, partition, "left_semi")
+        touched_partitions(stored, batch, partition)
         .join(batch.select(*keys), list(keys), "left_anti")
         .select(*batch.columns)
     )
@@ -106,8 +113,7 @@ def merge_partitions(path: str, batch: DataFrame, keys: Sequence[str], order: Se
     """``merge_by_key`` into the partitioned table at ``path``, reading and rewriting only the
     partitions that ``batch`` touches. ``keys`` must decide the partition."""
     stored = batch.sparkSession.read.schema(batch.schema).parquet(path)
-    touched = stored.join(batch.select(partition).distinct(), partition, "left_semi")
-    overwrite_partitions(stage(merge_by_key(touched, batch, keys, order), "merged"), path, [partition])
+    overwrite_partitions(stage(merge_by_key(touched_partitions(stored, batch, partition), batch, keys, order), "merged"), path, [partition])
 
 
 def record_loads(spark: SparkSession, ledger_path: str, loads: DataFrame) -> None:
