@@ -275,6 +275,53 @@ def test_main_text_without_an_article_element(prose):
     assert html_text.main_text(f"<body>{menu}<div><h1>Fog</h1><p>Later.</p></div><footer>Imprint</footer>") == "Fog\nLater."
 
 
+def test_names_inside_an_article_drop_no_text():
+    parts = {
+        '<h2 id="search">Search</h2>': "Search", '<h2 id="related-work">Related work</h2>': "Related work",
+        '<header class="entry-header"><h1>Title</h1></header>': "Title", '<p class="notice-period">Three months.</p>': "Three months.",
+        '<p class="share">Share</p>': "", '<div class="share-buttons">Post</div>': "", '<div class="comments"><h3>Replies</h3></div>': "",
+    }
+    for part, text in parts.items():
+        kept = html_text.main_text(f"<body><nav>Menu</nav><article><p>Body.</p>{part}<p>End.</p></article></body>")
+        assert kept.split("\n") == ["Body.", *filter(None, [text]), "End."], part
+
+
+def test_neighbouring_account_numbers_are_both_found():
+    # Account numbers from public examples of the format.
+    numbers = ["DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "FR1420041010050500013M02606"]
+    text = "IBAN " + " ".join(numbers) + " AND MORE"
+    spans = [text[start:end] for kind, start, end, _ in pii.find_spans(text) if kind == "iban"]
+    assert spans == numbers
+
+
+def test_number_signs_are_no_letters():
+    model = language_id.LanguageModel(["en"], [{} for _ in range(language_id.LONGEST_NGRAM + 1)])
+    assert [model.predict(t)[0] for t in ("½", "²³ ①", None, "½ a", "x²")] == ["und", "und", "und", "en", "en"]
+
+
+def test_clashing_columns_survive_decontamination(spark):
+    docs = spark.createDataFrame([(1, "x y", 5, "a", "b")], "doc_id long, text string, n_hit long, _row string, found string")
+    items = spark.createDataFrame([(1, "q r s")], "item_id long, text string")
+    assert [tuple(r) for r in decontamination.remove_contaminated(docs, items).collect()] == [(1, "x y", 5, "a", "b")]
+    assert decontamination.find_overlaps(docs, items).first().found == "b"
+
+
+def test_model_without_training_texts_scores_by_length(spark):
+    docs = docs_of(spark, ["a b", None])
+    rows = lm_scoring.score_texts(docs, lm_scoring.train_model(docs.limit(0))).orderBy("doc_id").collect()
+    assert [tuple(r) for r in rows] == [(0, 3, 0, 0.0, 0.0), (1, 1, 0, 0.0, 0.0)]
+
+
+def test_phrases_of_rarer_words_enter_the_model(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "HELD", 0.05)
+    rng = random.Random(12)
+    docs = docs_of(spark, [sentence(rng, 200) for _ in range(40)] + [f"{sentence(rng, 3)} zu zo za" for _ in range(6)])
+    trie = lm_scoring.NgramTrie.open(lm_scoring.SparkFiles.get((model := lm_scoring.train_model(docs)).file))
+    phrase = model.vocabulary.number(lm_scoring.hashed_tokens(["zu zo za"])[0][:3])
+    assert (phrase >= 0).all() and trie.place(phrase[None, :])[0] >= 0
+    assert trie.log_probability(phrase[None, :])[0] > -0.1
+
+
 def test_main_text_after_inline_boilerplate():
     for aside in ('<span class="share">Share <span>it</span> now</span>', '<a class="comments" href="#c">3 comments</a>', '<p><span class="share">Share'):
         assert html_text.main_text(f"<article><h1>T</h1>{aside}<p>Body</p>tail</article>") == "T\nBody\ntail"

@@ -217,22 +217,25 @@ def find_overlaps(
         rows = keyed.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == b).distinct().collect()
         block = docs.sparkSession.sparkContext.broadcast(([(r.item_id, r.text) for r in rows], window_words))
         found = _searcher(block)(F.col(text_col), found)
-    spans = F.col("_found.spans")
+    spans = F.col("found.spans")
     covered = F.aggregate(
         F.transform(spans, lambda x, i: F.when(i % 2 == 0, -x).otherwise(x)), F.lit(0).cast("long"), lambda a, x: a + x
     )
-    return (
-        docs.withColumn("_found", found)
-        .withColumns({"n_words": F.col("_found.n_words"), "n_hit": covered, "matches": F.col("_found.matches")})
-        .withColumn("contaminated", F.col("n_hit") > 0)
-        .drop("_found")
+    added = ("n_words", "n_hit", "matches", "contaminated")
+    searched = docs.select(F.struct("*").alias("doc"), found.alias("found")).select("doc", "found", covered.alias("n_hit"))
+    return searched.select(
+        *(F.col("doc").getField(c).alias(c) for c in docs.columns if c not in added),
+        "found.n_words", "n_hit", "found.matches", (F.col("n_hit") > 0).alias("contaminated"),
     )
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
-    """The documents that share no window of words with any benchmark item, with their own columns."""
-    marked = find_overlaps(docs.select("*", F.struct("*").alias("_row")), items, text_col)
-    return marked.filter(~F.col("contaminated")).select("_row.*")
+    """The documents that share no window of words with any benchmark item, with their own columns.
+
+    NULL and empty texts stay, and so does every row if there are no items.
+    """
+    marked = find_overlaps(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")), items, "text")
+    return marked.filter(~F.col("contaminated")).select("row.*")
 
 
 def benchmark_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:

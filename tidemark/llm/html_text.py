@@ -46,6 +46,7 @@ SILENT_TAGS = "script style noscript template textarea title iframe svg select".
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADING_TAGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 ARTICLE_TAGS = frozenset(("article", "main"))
+TEXT_TAGS = frozenset("p li dt dd td th blockquote pre figcaption caption".split())
 ASIDE_TAGS = frozenset("nav footer aside form menu dialog button fieldset".split())
 # Words in an element's class, id or role that mark boilerplate.
 _ASIDE_NAMES = re.compile(
@@ -54,6 +55,7 @@ _ASIDE_NAMES = re.compile(
     r"footer|header|masthead|toolbar|login|search|complementary|contentinfo)(?:$|[\s_-])",
     re.I,
 )
+_WHOLE_NAMES = re.compile(_ASIDE_NAMES.pattern.replace(r"[\s_-]", r"\s"), re.I)
 # Sections that may hold articles of their own, none of which is the page's.
 _FOREIGN_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|respond|replies|related)(?:$|[\s_-])", re.I)
 # has-sidebar, with-nav, no-ads: the name of an element beside or inside this one.
@@ -147,11 +149,17 @@ def _marks_aside(attributes: str, names: re.Pattern[str] = _ASIDE_NAMES) -> bool
 
 def _hint(tag: str, attributes: str, outer: int) -> int:
     """Hint for the text of an element: -1 if only a name marks it as boilerplate, so that an article in it
-    counts as content again, and -2 if nothing in it does."""
+    counts as content again, and -2 if nothing in it does.
+
+    Headings and an article's own header aren't judged by their names, which often repeat their words. Nor is
+    other running text of an article, unless the name is a boilerplate word and nothing else.
+    """
     if outer == -2 or tag in ASIDE_TAGS:
         return -2
     if tag in ARTICLE_TAGS:
         return 1
+    if tag in HEADING_TAGS or outer == 1 and (tag == "header" or tag in TEXT_TAGS and not _marks_aside(attributes, _WHOLE_NAMES)):
+        return outer
     if tag != "body" and _marks_aside(attributes, _FOREIGN_NAMES):
         return -2
     if outer < 0 or tag == "header" and outer == 0 or tag != "body" and _marks_aside(attributes):

@@ -32,6 +32,11 @@ CACHED_WORDS = 300_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+def _words(text: str) -> list[str]:
+    """Runs of letters; number signs such as a half may stand among letters but are no words."""
+    return [w for w in _WORD.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))]
+
+
 def _ngrams(word: str, n: int) -> list[str]:
     marked = f" {word} " if n > 1 else word
     return [marked[i : i + n] for i in range(len(marked) - n + 1)]
@@ -67,7 +72,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and its share of certainty; UNDETERMINED and 0 for text without letters."""
-        words = _WORD.findall(text.lower()) if text else []
+        words = _words(text) if text else []
         if not words or not self.languages:
             return UNDETERMINED, 0.0
         total = np.zeros(len(self.languages))
@@ -87,7 +92,7 @@ def fit_languages(rows: Iterable[tuple[str | None, str]]) -> LanguageModel:
     counts: list[dict[str, Counter]] = [defaultdict(Counter) for _ in range(LONGEST_NGRAM + 1)]
     words: dict[str, Counter] = defaultdict(Counter)
     for text, language in rows:
-        words[language].update(_WORD.findall(text.lower()) if text else [])
+        words[language].update(_words(text) if text else [])
     languages = sorted(k for k, v in words.items() if v)
     for language in languages:
         counts[0][language] = words[language]

@@ -79,13 +79,16 @@ def _small(part: str) -> bool:
 
 
 def _ibans(text: str) -> Iterator[tuple[int, int]]:
-    """The longest valid account number from each possible start; following words may look like part of it."""
-    for m in _IBAN.finditer(text):
+    """The longest valid account number from each possible start; what follows may look like part of it."""
+    at = 0
+    while m := _IBAN.search(text, at):
+        at = m.start() + 1
         cuts = [i for i, c in enumerate(m[0]) if c == " "]
         for end in [len(m[0]), *reversed(cuts)]:
             number = m[0][:end].replace(" ", "")
             if len(number) >= 15 and mod97(number):
-                yield m.start(), m.start() + end
+                at = m.start() + end
+                yield m.start(), at
                 break
 
 
