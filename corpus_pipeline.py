@@ -29,11 +29,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows are told apart by a number of their own, so of rows that repeat an id in a group one stays.
     """
-    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()))
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
-    groups = group_near_duplicates(rows.select(place.alias("place"), "text"), id_col="place")
-    first = groups.filter(F.col("place._row") == F.col("component_id._row")).select("place._row")
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    rows = stage(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+    place = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), "doc.doc_id", "row")
+    groups = group_near_duplicates(rows.select(place.alias("place"), "doc.text"), id_col="place")
+    first = groups.filter(F.col("place.row") == F.col("component_id.row")).select("place.row")
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
