@@ -156,3 +156,40 @@ def test_candles_count_each_point_once(spark):
               ("a", day(0), 2, "L1", 1, 5), ("a", day(0), 2, "L1", 1, 5), ("a", day(1), 4, "L1", 1), ("a", day(2), 1, "L1", 1)]
     got = {tuple(r) for r in daily_candles(b.chart(spark, points), day(2)).collect()}
     assert got == {("a", day(0), 3, 6, 9, 2, 9), ("a", day(1), 1, 4, 4, 4, 4)}
+
+
+def test_yearly_rate_is_the_only_solution():
+    assert math.isclose(performance.yearly_rate([100.0], [2.0], 121.0), 0.1)
+    assert math.isclose(performance.yearly_rate([100.0, 50.0], [0.5, 0.5], 75.0), -0.75)
+    rate = performance.yearly_rate([100.0, 50.0, 10.0], [1.0, 0.25, 0.0], 300.0)
+    assert math.isclose(100 * (1 + rate) + 50 * (1 + rate) ** 0.25 + 10, 300)
+    # Bought today: any rate fits or none; worth less than what was paid today: none; beyond a double: none.
+    assert [performance.yearly_rate(*case) for case in (([5.0], [0.0], 5.0), ([5.0, 5.0], [0.0, 1.0], 4.0), ([1e-9], [1 / 365], 1e9))] == [None] * 3
+
+
+def test_money_weighted_return(wh):
+    got = {(r.currency_code, r.coin_id): r for r in performance.money_weighted_return(wh.lot_days, wh.fact_fx_daily).collect()}
+    # Lots 1, 2 and 4 of coin a are worth 30, 4.9995 and 15 USD; coin b has no cost and doesn't count.
+    assert set(got) == {(c, k) for c in ("USD", "EUR") for k in ("a", "ALL")}
+    usd = got["USD", "a"]
+    assert tuple(usd)[2:6] == (3, 22, Decimal("49.9995"), Decimal("27.9995"))
+    rate = 1 + usd.annual_return_pct / 100
+    assert math.isclose(5 * rate ** (16 / 365) + 5 * rate ** (5 / 365) + 12 * rate ** (2 / 365), 49.9995)
+    # Costs stay at the rate of the lot's first day with a rate: 0.9, 0.91 and 0.95.
+    assert got["EUR", "ALL"].paid_local == Decimal("4.5") + Decimal("4.55") + Decimal("11.4")
+
+
+def test_tier_backtest_follows_only_the_next_month(spark):
+    rows = []
+    for coin, closes in {"up": (100, 110, 121), "down": (100, 90, 45), "gone": (100, 105, None)}.items():
+        for month, close in enumerate(closes, 1):
+            for d, price in ((10, 100), (20, close)) if close else ():
+                rows.append((coin, dt.date(2026, month, d), float(price), float(price - 100)))
+    facts = spark.createDataFrame(rows, "coin_id string, price_date date, price_usd double, daily_return_pct double")
+    got = {(r.month.month, r.risk_adjusted_tier): tuple(r)[2:] for r in performance.tier_backtest(facts).collect()}
+    # There are no 30 rows before, so every coin counts as underperforming.
+    tier = "Underperformer"
+    assert set(got) == {(1, tier), (2, tier), (3, tier)}
+    assert got[1, tier][:2] == (3, 3) and math.isclose(got[1, tier][2], 5 / 3) and math.isclose(got[1, tier][3], 5)
+    assert got[2, tier][:2] == (3, 2) and math.isclose(got[2, tier][2], -20) and math.isclose(got[2, tier][4], -20)
+    assert got[3, tier] == (2, 0, None, None, None)

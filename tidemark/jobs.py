@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import latest_per_key
-from tidemark.plans import analytics, build, daily_update, ingest, marts, performance, quality, reports, silver, views
+from tidemark.plans import analytics, build, daily_update, ingest, marts, outcomes, performance, quality, reports, silver, views
 from tidemark.operators.filters import latest_value
 from tidemark.plans.params import DEFAULT, UTC
 from tidemark.plans.warehouse import Warehouse
@@ -231,6 +231,17 @@ def portfolio_tail_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     return performance.tail_risk(performance.last_usd_positions(positions, DEFAULT.base_currency), wh.fact_price_daily)
 
 
+def portfolio_money_weighted_return(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the owner earned a year, per coin and in all, in each currency."""
+    wh = _wh(spark, base_dir)
+    return performance.money_weighted_return(wh.lot_days, wh.fact_fx_daily)
+
+
+def momentum_tier_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How coins of each risk-adjusted momentum tier did in the following month."""
+    return performance.tier_backtest(_wh(spark, base_dir).fact_price_daily)
+
+
 def market_cap_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily index of the tracked market, weighted by market value."""
     return performance.market_cap_index(_wh(spark, base_dir).fact_price_daily)
@@ -377,6 +388,16 @@ def load_health(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.load_health(raw.load_ledger, raw.chart_points, raw.market_snapshots, raw.fx_quotes)
 
 
+def raw_row_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per raw table and load: how many rows reached the clean tables, and why others didn't.
+
+    Untrusted and invalid rows are written with their reason to a quarantine table below the checkpoint folder.
+    """
+    raw = RawTables.read(spark, base_dir)
+    replace_table(outcomes.quarantine(raw, DEFAULT.as_of), new_work_dir(spark, "quarantine"))
+    return outcomes.row_outcomes(raw, DEFAULT.as_of)
+
+
 # --- quality ----------------------------------------------------------------------------------
 
 
