@@ -28,6 +28,7 @@ from tidemark.plans.build import PARTITIONS, build_tables, month_of, opening_pri
 from tidemark.plans.params import RunParams
 from tidemark.plans.warehouse import Warehouse
 from tidemark.sources import payloads
+from tidemark.sources.fs import has_partitions
 from tidemark.sources.raw import SCHEMAS, RawTables
 from tidemark.sources.writers import current_table, overwrite_partitions, replace_table, stage, write_table
 
@@ -62,7 +63,10 @@ class StoredTables:
     def raw(self, name: str) -> DataFrame:
         return self.spark.read.schema(StructType([*SCHEMAS[name], StructField(BATCH, StringType())])).parquet(self.path(name))
 
-    def fact(self, name: str) -> DataFrame:
+    def fact(self, name: str, nothing: DataFrame | None = None) -> DataFrame:
+        """A stored table; before its first write, the columns of ``nothing`` without rows."""
+        if nothing is not None and not has_partitions(self.spark, self.path(name)):
+            return nothing.limit(0)
         return self.spark.read.parquet(self.path(name))
 
 
@@ -98,7 +102,7 @@ def update_prices(tables: StoredTables, points: DataFrame) -> list[str]:
     landed = _months(incoming, month)
     if not landed:
         return []
-    stored = tables.fact("fact_price_daily")
+    stored = tables.fact("fact_price_daily", incoming.withColumn("prev_price_usd", F.col("price_usd")))
     recent = stored.filter(F.col(month) >= landed[0])
     prices = _merged(recent, incoming, PRICE_KEYS, silver.PRICE_ORDER, PRICE_COLUMNS)
     facts = stage(price_facts(prices, opening_prices(stored, incoming, dt.date.fromisoformat(f"{landed[0]}-01"))).withColumn(month, month_of("price_date")))
@@ -110,7 +114,7 @@ def update_snapshots(tables: StoredTables, snapshots: DataFrame) -> list[str]:
     month, _ = PARTITIONS["fact_snapshot"]
     incoming = stage(silver.type_snapshots(snapshots).select(*SNAPSHOT_COLUMNS, month_of("snapshot_date").alias(month)))
     landed = _months(incoming, month)
-    touched = tables.fact("fact_snapshot").filter(F.col(month).isin(landed))
+    touched = tables.fact("fact_snapshot", incoming).filter(F.col(month).isin(landed))
     merged = _merged(touched, incoming, SNAPSHOT_KEYS, silver.SNAPSHOT_ORDER, SNAPSHOT_COLUMNS)
     rows = stage(gold.with_snapshot_keys(merged).withColumn(month, month_of("snapshot_date")))
     return _write_changed(rows, tables.path("fact_snapshot"), month)

@@ -27,3 +27,8 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
+
+
+def has_partitions(spark: SparkSession, path: str) -> bool:
+    """True when the table at ``path`` has at least one partition folder."""
+    return any("=" in name for name in list_dirs(spark, path))
