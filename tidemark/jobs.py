@@ -16,8 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import latest_per_key
-from tidemark.plans import analytics, build, daily_update, ingest, marts, outcomes, performance, quality, reports, silver, views
-from tidemark.operators.filters import latest_value
+from tidemark.operators.filters import closed_days, latest_value
+from tidemark.plans import (
+    analytics,
+    build,
+    daily_update,
+    forecast,
+    ingest,
+    marts,
+    outcomes,
+    performance,
+    quality,
+    reports,
+    silver,
+    views,
+    withdrawal,
+)
 from tidemark.plans.params import DEFAULT, UTC
 from tidemark.plans.warehouse import Warehouse
 from tidemark.session import new_work_dir
@@ -33,6 +47,10 @@ SNAPSHOT_CUTOFF = dt.datetime(2026, 9, 1, tzinfo=UTC)
 WINDOWS_AS_OF = dt.date(2026, 12, 12)
 # The time whose portfolio values are compared with today's.
 KNOWN_AT = dt.datetime(2026, 9, 1, tzinfo=UTC)
+# Loads completed in this week are the ones to withdraw.
+BAD_FROM, BAD_TO = dt.datetime(2026, 6, 1, tzinfo=UTC), dt.datetime(2026, 6, 8, tzinfo=UTC)
+# Prices before this day give the forecast.
+FORECAST_FROM = dt.date(2026, 11, 11)
 # First open day of the day-by-day build.
 UPDATE_AS_OF = dt.date(2026, 12, 31)
 
@@ -242,6 +260,17 @@ def momentum_tier_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return performance.tier_backtest(_wh(spark, base_dir).fact_price_daily)
 
 
+def price_range_forecast(spark: SparkSession, base_dir: str, cutoff: dt.date = FORECAST_FROM) -> DataFrame:
+    """The range of each coin's price on the thirty days from ``cutoff`` on, right nine times out of ten.
+
+    How many of the prices known since lie within their range is written below the checkpoint folder.
+    """
+    facts = _wh(spark, base_dir).fact_price_daily
+    ranges = forecast.price_ranges(facts, cutoff)
+    replace_table(forecast.range_hits(ranges, facts), new_work_dir(spark, "forecast-hits"))
+    return ranges
+
+
 def market_cap_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily index of the tracked market, weighted by market value."""
     return performance.market_cap_index(_wh(spark, base_dir).fact_price_daily)
@@ -579,6 +608,18 @@ def incremental_build_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.join(flags, "object_name", "left").select("layer", "object_name", "reused", "row_count")
 
 
+def withdraw_loads(spark: SparkSession, base_dir: str, bad_from: dt.datetime = BAD_FROM, bad_to: dt.datetime = BAD_TO) -> DataFrame:
+    """Take the loads of a bad week back out of the stored tables; the daily prices and returns that this changes."""
+    root = new_work_dir(spark, "withdrawal")
+    raw = RawTables.read(spark, base_dir)
+    tables = daily_update.start(raw, f"{root}/stored")
+    recorded = F.col("inserted_at")
+    bad = raw.load_ledger.filter((recorded >= F.lit(bad_from).cast("timestamp")) & (recorded < F.lit(bad_to).cast("timestamp")))
+    changes = withdrawal.withdraw(tables, raw.load_ledger, bad)
+    daily_update.rebuild_marts(tables, raw, DEFAULT, f"{root}/marts")
+    return closed_days(changes, DEFAULT.as_of)
+
+
 def incremental_daily_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily batch run day by day on stored tables: the portfolio after the last landed day.
 

@@ -39,6 +39,7 @@ FEEDS = {
 }
 # Raw rows are kept by the day they landed; those of the first build by this name.
 BATCH, FIRST_BATCH = "landed_on", "first"
+WITHDRAWN = "withdrawn_loads"
 
 PRICE_KEYS = ["coin_id", "price_date"]
 PRICE_COLUMNS = [*silver.DAILY_PRICE_COLUMNS, "load_id"]
@@ -63,6 +64,13 @@ class StoredTables:
     def raw(self, name: str) -> DataFrame:
         return self.spark.read.schema(StructType([*SCHEMAS[name], StructField(BATCH, StringType())])).parquet(self.path(name))
 
+    def withdrawn(self) -> DataFrame:
+        """Loads that were taken back out of the tables (load_id)."""
+        return current_table(self.spark, self.path(WITHDRAWN), StructType([SCHEMAS["load_ledger"]["load_id"]]))
+
+    def trusted_ledger(self, ledger: DataFrame) -> DataFrame:
+        return ledger.join(self.withdrawn(), "load_id", "left_anti").select(*ledger.columns)
+
     def fact(self, name: str, nothing: DataFrame | None = None) -> DataFrame:
         """A stored table; before its first write, the columns of ``nothing`` without rows."""
         if nothing is not None and not has_partitions(self.spark, self.path(name)):
@@ -70,7 +78,7 @@ class StoredTables:
         return self.spark.read.parquet(self.path(name))
 
 
-def _months(rows: DataFrame, month: str) -> list[str]:
+def distinct_months(rows: DataFrame, month: str) -> list[str]:
     """The months that rows fall into, in order: few, however many rows there are."""
     return sorted(r[0] for r in rows.select(month).distinct().collect())
 
@@ -99,7 +107,7 @@ def update_prices(tables: StoredTables, points: DataFrame) -> list[str]:
     month, _ = PARTITIONS["fact_price_daily"]
     typed = silver.type_prices(points).filter("price_date is not null")
     incoming = stage(latest_per_key(typed, PRICE_KEYS, silver.PRICE_ORDER, PRICE_COLUMNS).withColumn(month, month_of("price_date")))
-    landed = _months(incoming, month)
+    landed = distinct_months(incoming, month)
     if not landed:
         return []
     stored = tables.fact("fact_price_daily", incoming.withColumn("prev_price_usd", F.col("price_usd")))
@@ -113,7 +121,7 @@ def update_snapshots(tables: StoredTables, snapshots: DataFrame) -> list[str]:
     """Merge trusted ``snapshots`` into the stored snapshot fact; the months written."""
     month, _ = PARTITIONS["fact_snapshot"]
     incoming = stage(silver.type_snapshots(snapshots).select(*SNAPSHOT_COLUMNS, month_of("snapshot_date").alias(month)))
-    landed = _months(incoming, month)
+    landed = distinct_months(incoming, month)
     touched = tables.fact("fact_snapshot", incoming).filter(F.col(month).isin(landed))
     merged = _merged(touched, incoming, SNAPSHOT_KEYS, silver.SNAPSHOT_ORDER, SNAPSHOT_COLUMNS)
     rows = stage(gold.with_snapshot_keys(merged).withColumn(month, month_of("snapshot_date")))
@@ -121,7 +129,7 @@ def update_snapshots(tables: StoredTables, snapshots: DataFrame) -> list[str]:
 
 
 def _write_changed(rows: DataFrame, path: str, month: str) -> list[str]:
-    changed = _months(rows.filter("changed"), month)
+    changed = distinct_months(rows.filter("changed"), month)
     if changed:
         overwrite_partitions(rows.filter(F.col(month).isin(changed)).drop("changed"), path, [month])
     return changed
@@ -157,7 +165,7 @@ def land_day(tables: StoredTables, responses: DataFrame, ledger: DataFrame, day:
     the last run are looked up in the raw tables, which happens only when there are any.
     """
     landed = responses.filter(utc_date(F.col("ingested_at")) == F.lit(day))
-    loads = bronze.completed_loads(ledger)
+    loads = bronze.completed_loads(tables.trusted_ledger(ledger))
     applied = current_table(tables.spark, tables.path("applied_loads"), loads.select("load_id").schema)
     late = loads.join(applied, "load_id", "left_anti")
     any_late = not late.isEmpty()
@@ -186,7 +194,8 @@ def current(tables: StoredTables, raw: RawTables, params: RunParams) -> Warehous
         "clean_snapshots": snapshots.select(*silver.CLEAN_SNAPSHOT_COLUMNS),
         "fact_snapshot": snapshots.select(*gold.FACT_SNAPSHOT_COLUMNS),
     }
-    return Warehouse(raw.replace(**{name: tables.raw(name).drop(BATCH) for name in FEEDS}), params, overrides=stored)
+    feeds = {name: tables.raw(name).drop(BATCH) for name in FEEDS}
+    return Warehouse(raw.replace(load_ledger=tables.trusted_ledger(raw.load_ledger), **feeds), params, overrides=stored)
 
 
 def rebuild_marts(tables: StoredTables, raw: RawTables, params: RunParams, root: str) -> Warehouse:
