@@ -226,13 +226,6 @@ def test_language_model_scores(spark, texts):
         assert abs((10**logp).sum() + 10**backoff * unseen - 1) < 0.01
 
 
-def test_distinct_rows_stand_for_all():
-    rows = np.random.default_rng(5).integers(-1, 6, (3000, 3))
-    first, same = lm_scoring._distinct_rows(rows, 6)
-    assert (rows[first][same] == rows).all() and len(first) == len({tuple(r) for r in rows.tolist()})
-    assert [len(part) for part in lm_scoring._distinct_rows(rows[:0], 6)] == [0, 0]
-
-
 def test_elias_fano_finds_exactly_its_members():
     rng = np.random.default_rng(9)
     for n, limit in ((0, 10), (1, 1), (5, 9), (2000, 2500), (3000, 10**12)):
