@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tidemark import jobs
 from tidemark.plans.warehouse import Warehouse
 from tidemark.plans import analytics, reports
 
@@ -53,3 +54,12 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = plan_of(wh.completed_loads.select("load_id"))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert "inserted_at" not in schema and "load_id" in schema
+
+
+@pytest.mark.parametrize("name", [
+    "portfolio_summary",
+])
+def test_lots_expanded_over_days_are_not_broadcast(spark, small_dir, name):
+    plan = plan_of(getattr(jobs, name)(spark, small_dir))
+    assert "Generate explode" in plan and "sequence(_start" in plan
+    assert not re.search(r"BroadcastExchange.*\n(?:[ :+-]*(?:Filter|Project).*\n)*[ :+-]*Generate explode\(.*sequence\(_start", plan)
