@@ -269,3 +269,9 @@ def test_replacing_a_table_survives_a_stop_half_way(spark):
     assert stored.count() == 3
     assert replace_table(stored.filter("id > 0"), path).count() == 2
     assert len(list_dirs(spark, path)) >= 2
+
+
+def test_landing_audit_reads_each_body_once(spark, small_dir):
+    plan = payloads.audit_landing(read_table(spark, small_dir, "feed_responses"))._jdf.queryExecution().executedPlan().toString()
+    per_item, explode, _ = plan.partition("Generate explode")
+    assert explode and "body#" not in per_item
