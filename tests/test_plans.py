@@ -60,6 +60,7 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     "portfolio_summary",
     "restated_portfolio_values",
     "portfolio_trajectory",
+    "currency_contribution",
 ])
 def test_lots_expanded_over_days_are_not_broadcast(spark, small_dir, name):
     plan = plan_of(getattr(jobs, name)(spark, small_dir))
