@@ -64,6 +64,7 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     "portfolio_drawdown_by_currency",
     "portfolio_time_weighted_return",
     "portfolio_money_weighted_return",
+    "position_values",
 ])
 def test_lots_expanded_over_days_are_not_broadcast(spark, small_dir, name):
     plan = plan_of(getattr(jobs, name)(spark, small_dir))
