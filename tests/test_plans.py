@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark import jobs
+from tidemark.operators.joins import expand_holdings
 from tidemark.plans.warehouse import Warehouse
 from tidemark.plans import analytics, reports
 
@@ -70,3 +72,13 @@ def test_lots_expanded_over_days_are_not_broadcast(spark, small_dir, name):
     plan = plan_of(getattr(jobs, name)(spark, small_dir))
     assert "Generate explode" in plan and "sequence(_start" in plan
     assert not re.search(r"BroadcastExchange.*\n(?:[ :+-]*(?:Filter|Project).*\n)*[ :+-]*Generate explode\(.*sequence\(_start", plan)
+
+
+def test_lots_of_one_partition_are_dealt_out_before_they_are_expanded(spark):
+    day = F.date_add(F.lit("2026-01-01").cast("date"), F.col("id").cast("int"))
+    lots = spark.range(0, 40, 1, 1).select(F.lit("a").alias("coin_id"), day.alias("acquired_date"))
+    prices = spark.range(60).select(F.lit("a").alias("coin_id"), day.alias("price_date"))
+    lo, hi = (F.lit(d).cast("date") for d in ("2026-01-01", "2026-03-01"))
+    expanded = expand_holdings(lots, prices, lo, hi)
+    assert re.search(r"Generate explode.*\n(?:[ :+-]*(?:Filter|Project).*\n)*[ :+-]*Exchange RoundRobinPartitioning", plan_of(expanded))
+    assert expanded.count() == sum(60 - first for first in range(40))
