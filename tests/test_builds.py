@@ -81,3 +81,13 @@ def test_full_refresh_leaves_no_old_month_and_updates_start_from_an_empty_fact(s
     snaps = str(tmp_path / "snaps")
     build.write_model(wh.fact_snapshot.limit(0), snaps, "fact_snapshot")
     assert build.update_fact_snapshot(spark, snaps, wh.fact_snapshot).count() == wh.fact_snapshot.count()
+
+
+def test_position_values_are_written_by_many_tasks(spark, small_dir):
+    wh = Warehouse.from_dir(spark, small_dir)
+    root = new_work_dir(spark, "positions")
+    built = build.build_tables(wh, root, names=["position_values"]).position_values
+    writer = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    tasks = spark.read.parquet(f"{root}/position_values").select(writer).distinct()
+    assert tasks.count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rows_of(built) == rows_of(wh.position_values)
