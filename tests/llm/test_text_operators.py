@@ -344,6 +344,22 @@ def test_main_text_keeps_figures_formulas_and_text_after_icons():
     assert html_text.main_text(page) == "Area a=r2 holds.\nCell\nCaption\nFallback\nAfter icons"
 
 
+def test_running_text_looks_each_ngram_up_once(monkeypatch):
+    rng = np.random.default_rng(5)
+    sizes = rng.integers(1, 9, 60)
+    starts, numbers = np.cumsum(sizes) - sizes, rng.integers(-1, 4, sizes.sum())
+    rows = np.array([[numbers[i - b] if i - b >= max(s for s in starts if s <= i) else -1 for b in (2, 1, 0)] for i in range(len(numbers))])
+    grams = [np.unique(rows[(rows[:, -n:] >= 0).all(axis=1), -n:], axis=0, return_counts=True) for n in (2, 3)]
+    counts = np.bincount(numbers[numbers >= 0])
+    trie = lm_scoring.NgramTrie.build(np.log10((counts + 1) / (counts.sum() + 5)), counts, grams)
+    wanted, asked, find = trie.log_probability(rows), [], EliasFano.find
+    monkeypatch.setattr(EliasFano, "find", lambda self, keys: asked.append(len(keys)) or find(self, keys))
+    assert (lm_scoring._log_probabilities(trie, numbers, starts, 3) == wanted).all()
+    assert sum(asked) == (rows[:, 1:] >= 0).all(axis=1).sum() + (rows >= 0).all(axis=1).sum()
+    monkeypatch.setattr(lm_scoring, "SPAN", 7)
+    assert (lm_scoring._log_probabilities(trie, numbers, starts, 3) == wanted).all()
+
+
 def test_language_model_scores_rows_without_an_id_of_their_own(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "HELD", 1.0)
     texts = ["ba be", "bi bo bu", "ba be", *["da da da da da da da da"] * 3]
